@@ -49,7 +49,11 @@ def leading_int(c: Column | str) -> Column:
     return digits.try_cast("int")
 
 
+# ASCII white space: space, tab, line feed, carriage return, form feed, vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def trim_to_null(c: Column | str) -> Column:
     """Trim leading and trailing white space; an empty result becomes null."""
-    trimmed = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    trimmed = F.btrim(_col(c), F.lit(WHITESPACE))
     return F.when(trimmed != "", trimmed)

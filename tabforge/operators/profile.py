@@ -114,25 +114,21 @@ def cardinality_estimates(
 ) -> DataFrame:
     """``(column_name, rows, estimate)``: exact non-null count and HyperLogLog++ distinct estimate.
 
-    All columns are sketched in one pass; the sketches merge map-side, so no
-    value list is ever gathered.
+    The columns are folded into ``(column_name, value)`` pairs so each group
+    updates a single sketch; sketches merge map-side, so no value list is
+    ever gathered and a hot value costs nothing extra.
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs.append(F.count(_q(c)).alias(f"_r{i}"))
-        aggs.append(F.approx_count_distinct(_q(c), rsd).alias(f"_e{i}"))
-    totals = df.agg(*aggs)
     entries = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"_r{i}").alias("rows"),
-                F.col(f"_e{i}").cast("bigint").alias("estimate"),
-            )
-            for i, c in enumerate(columns)
-        ]
+        *[F.struct(F.lit(c).alias("column_name"), _q(c).cast("string").alias("v")) for c in columns]
+    )
+    return (
+        df.select(F.inline(entries))
+        .groupBy("column_name")
+        .agg(
+            F.count("v").alias("rows"),
+            F.approx_count_distinct("v", rsd).cast("bigint").alias("estimate"),
+        )
     )
-    return totals.select(F.inline(entries))
 
 
 def measure_quantiles(

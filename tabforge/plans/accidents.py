@@ -451,12 +451,13 @@ def clean_accident_columns(df: DataFrame) -> list[Column]:
 def clean_accidents(raw: DataFrame) -> DataFrame:
     """One clean, typed row per distinct id among valid rows.
 
-    Copies of an id are identical, so de-duplication keeps any one; it is an
-    aggregation with map-side combining, so a heavily repeated id is reduced
-    before the shuffle.
+    Copies of an id are identical rows, so de-duplicating whole raw rows
+    leaves one row per id.  That is a hash aggregation whose map side
+    collapses the copies before the shuffle, so even an id delivered
+    millions of times costs one row per task; cleaning then runs once per id.
     """
-    valid = raw.where(accident_validity(raw).isNull())
-    return valid.select(*clean_accident_columns(raw)).dropDuplicates(["id"])
+    valid = raw.where(accident_validity(raw).isNull()).distinct()
+    return valid.select(*clean_accident_columns(raw))
 
 
 def accident_rejects(raw: DataFrame) -> DataFrame:

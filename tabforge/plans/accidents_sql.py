@@ -6,7 +6,14 @@ table; tests run it in DuckDB and compare its rows with the Spark plan's.
 
 from __future__ import annotations
 
-from tabforge.presets import MONTH_OFFSETS, ROAD_FLAGS, WEATHER_MEASURES
+from tabforge.presets import (
+    KEPT_ROAD_FLAGS,
+    MONTH_OFFSETS,
+    ROAD_FLAGS,
+    TWILIGHT_COLUMNS,
+    WEATHER_MEASURES,
+)
+from tabforge.sources.accidents import ACCIDENT_COLUMNS
 
 _TS = (
     "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
@@ -298,3 +305,121 @@ SELECT flag, severity, CAST(sum(n) OVER (PARTITION BY flag) AS BIGINT) AS flagge
   n / sum(n) OVER (PARTITION BY flag) AS share
 FROM c
 """
+
+# ---------------------------------------------------------------- whole-table profiles and clean tables
+
+
+ACCIDENT_NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {n} IS NULL) AS nulls, "
+    + (f"count(*) FILTER (WHERE isnan({n}))" if t == "double" else "CAST(0 AS BIGINT)")
+    + " AS nans FROM accidents"
+    for n, t in ACCIDENT_COLUMNS
+)
+
+
+def _clean(name: str, kind: str) -> str:
+    if name in ("start_time", "end_time", "weather_timestamp"):
+        return f"{_ts(name)} AS {name}"
+    if kind == "double":
+        return f"CASE WHEN isnan({name}) THEN NULL ELSE {name} END AS {name}"
+    if kind == "string":
+        return f"nullif(regexp_replace({name}, '^\\s+|\\s+$', '', 'g'), '') AS {name}"
+    return name
+
+
+_VALID = (
+    f"{_ts('start_time')} IS NOT NULL AND {_ts('end_time')} IS NOT NULL AND severity BETWEEN 1 AND 4"
+)
+
+ACCIDENT_INGEST_SQL = f"""
+WITH c AS (
+  SELECT {", ".join(_clean(n, t) for n, t in ACCIDENT_COLUMNS)}
+  FROM accidents WHERE {_VALID}
+)
+SELECT DISTINCT ON (id) * FROM c
+"""
+
+ACCIDENT_STREAM_HOURLY_COUNTS_SQL = f"""
+WITH t AS (SELECT id, state, date_trunc('hour', {_ts('start_time')}) AS window_start FROM accidents)
+SELECT state, window_start, count(DISTINCT id) AS n FROM t
+WHERE state IS NOT NULL AND window_start IS NOT NULL GROUP BY state, window_start
+"""
+
+_WIND = """
+CASE WHEN wind_direction IN ('NNE', 'NNW') THEN 'North'
+     WHEN wind_direction IN ('ENE', 'ESE') THEN 'East'
+     WHEN wind_direction IN ('SSE', 'SSW') THEN 'South'
+     WHEN wind_direction IN ('WNW', 'WSW') THEN 'West'
+     WHEN wind_direction = 'VAR' THEN 'Variable'
+     ELSE wind_direction END
+"""
+
+_WIND_FLAGS = ",\n  ".join(
+    f"CASE WHEN contains(lower(wind), '{f.lower()}') THEN 1.0 ELSE 0.0 END AS \"{f}\""
+    for f in ["North", "East", "South", "West", "Variable", "Calm"]
+)
+
+_NIGHT = ",\n  ".join(
+    f"CASE WHEN contains(lower({c}), 'night') THEN 1 ELSE 0 END AS {c}" for c in TWILIGHT_COLUMNS
+)
+
+ACCIDENT_STREAM_FEATURES_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (id) * FROM accidents),
+t AS (SELECT *, {_ts('start_time')} AS ts, {_WIND} AS wind FROM d)
+SELECT id, {_CALENDAR},
+  {_WIND_FLAGS},
+  {_WEATHER_FLAGS},
+  {_NIGHT},
+  TRY_CAST(regexp_extract(zipcode, '^[0-9]+') AS INTEGER) AS zip_code,
+  CASE WHEN severity IN (1, 2) THEN 'Moderate' WHEN severity = 3 THEN 'Major' WHEN severity = 4 THEN 'Severe'
+       ELSE CAST(severity AS VARCHAR) END AS severity_class
+FROM t
+"""
+
+_PREP_DOUBLES = ["distance_mi", *WEATHER_MEASURES, *KEPT_ROAD_FLAGS, "North", "East", "South", "West",
+                 "Variable", "Calm", "Clear", "Cloudy", "Raining", "Heavy_Rain", "Snowing", "Heavy_Snow", "Fog"]
+_PREP_OTHERS = ["zipcode", *TWILIGHT_COLUMNS, "side", "Year", "Month", "Weekday", "Day", "Hour", "severity"]
+
+ACCIDENT_SEVERITY_PREP_SQL = f"""
+WITH base AS (SELECT *, {_ts('start_time')} AS ts, {_WIND} AS wind FROM accidents),
+t AS (
+  SELECT * REPLACE ({", ".join(f"CASE WHEN isnan({m}) THEN NULL ELSE {m} END AS {m}" for m in WEATHER_MEASURES)}),
+    CAST(month(ts) AS INTEGER) AS "Month"
+  FROM base
+),
+g AS (
+  SELECT airport_code, "Month", {_MEANS}
+  FROM t WHERE airport_code IS NOT NULL AND "Month" IS NOT NULL GROUP BY airport_code, "Month"
+),
+f AS (
+  SELECT distance_mi, zipcode, {_FILLED},
+    {", ".join(f"CAST(t.{c} AS DOUBLE) AS {c}" for c in KEPT_ROAD_FLAGS)},
+    {", ".join(f"t.{c}" for c in TWILIGHT_COLUMNS)}, side,
+    CAST(year(ts) AS INTEGER) AS "Year", t."Month",
+    CAST(isodow(ts) - 1 AS INTEGER) AS "Weekday",
+    CAST({_OFFSETS}[month(ts)] + day(ts) AS INTEGER) AS "Day",
+    CAST(hour(ts) AS INTEGER) AS "Hour",
+    {_WIND_FLAGS},
+    {_WEATHER_FLAGS},
+    severity
+  FROM t LEFT JOIN g ON t.airport_code = g.airport_code AND t."Month" = g."Month"
+),
+k AS (
+  SELECT * FROM f
+  WHERE {" AND ".join(f'"{c}" IS NOT NULL AND NOT isnan("{c}")' for c in _PREP_DOUBLES)}
+    AND {" AND ".join(f'"{c}" IS NOT NULL' for c in _PREP_OTHERS)}
+),
+z AS (
+  SELECT * REPLACE (TRY_CAST(regexp_extract(zipcode, '^[0-9]+') AS INTEGER) AS zipcode) FROM k
+  WHERE TRY_CAST(regexp_extract(zipcode, '^[0-9]+') AS INTEGER) IS NOT NULL
+),
+sc AS (SELECT side, CAST(row_number() OVER (ORDER BY count(*) DESC, side) - 1 AS INTEGER) AS code FROM z GROUP BY side)
+SELECT distance_mi, zipcode, {", ".join(WEATHER_MEASURES)}, {", ".join(KEPT_ROAD_FLAGS)},
+  {", ".join(f"CASE WHEN contains(lower({c}), 'night') THEN 1 ELSE 0 END AS {c}" for c in TWILIGHT_COLUMNS)},
+  sc.code AS side, "Year", "Month", "Weekday", "Day", "Hour",
+  "North", "East", "South", "West", "Variable", "Calm",
+  "Clear", "Cloudy", "Raining", "Heavy_Rain", "Snowing", "Heavy_Snow", "Fog",
+  CASE WHEN severity IN (1, 2) THEN 'Moderate' WHEN severity = 3 THEN 'Major' WHEN severity = 4 THEN 'Severe'
+       ELSE CAST(severity AS VARCHAR) END AS severity
+FROM z JOIN sc ON z.side = sc.side
+"""

@@ -122,3 +122,50 @@ SELECT slot, (SELECT runs FROM total) AS runs, count(DISTINCT report_id) AS kept
   avg(value) AS mean_value, bool_and(value < 0) AS all_negative
 FROM kept_rows GROUP BY slot
 """
+
+_REQUIRED = {
+    None: ["Test Accuracy", "Test Error", "Train Accuracy", "Train Error", "Time taken(ms)"],
+    "logistic_regression": ["Intercept", "Area Under ROC"],
+    "random_forest": ["Test Recall", "Test Precision", "Recall", "Train Precision"],
+}
+_RANGE = ["Test Accuracy", "Test Error", "Train Accuracy", "Train Error", "Test Recall", "Test Precision",
+          "Recall", "Train Precision", "Area Under ROC"]
+
+
+def _val(name: str) -> str:
+    return f"(SELECT v FROM vals WHERE vals.report_id = r.report_id AND vals.name = '{name}')"
+
+
+_CHECKS = [
+    "SELECT report_id, 'unknown_job' AS problem, CAST(NULL AS VARCHAR) AS detail FROM r WHERE job IS NULL",
+    "SELECT report_id, 'no_seed', NULL FROM r WHERE seed IS NULL",
+    "SELECT report_id, 'repeated_body', NULL FROM r WHERE report_id NOT IN (SELECT report_id FROM keep)",
+]
+for _job, _names in _REQUIRED.items():
+    for _n in _names:
+        _cond = f"{_val(_n)} IS NULL" + ("" if _job is None else f" AND job = '{_job}'")
+        _CHECKS.append(f"SELECT report_id, 'missing_metric', '{_n}' FROM r WHERE {_cond}")
+_CHECKS.append(
+    "SELECT report_id, 'missing_metric', 'Coefficients' FROM r "
+    "WHERE job = 'logistic_regression' AND report_id NOT IN (SELECT report_id FROM ok)"
+)
+for _split, _a, _e in (("test", "Test Accuracy", "Test Error"), ("train", "Train Accuracy", "Train Error")):
+    _CHECKS.append(
+        f"SELECT report_id, 'error_mismatch', '{_split}' FROM r WHERE abs({_val(_a)} + {_val(_e)} - 1.0) > 1e-9"
+    )
+for _n in _RANGE:
+    _CHECKS.append(
+        f"SELECT report_id, 'out_of_range', '{_n}' FROM r "
+        f"WHERE {_val(_n)} < 0.0 OR {_val(_n)} > 1.0 OR isnan({_val(_n)})"
+    )
+
+RUN_REPORT_VALIDATION_SQL = f"""
+WITH {_COEFS},
+keep AS (SELECT min(report_id) AS report_id FROM run_reports GROUP BY body),
+vals AS (
+  SELECT report_id, name, CASE WHEN regexp_matches(value, '{_DOUBLE}') THEN TRY_CAST(value AS DOUBLE) END AS v
+  FROM firsts
+),
+r AS (SELECT * FROM reports)
+{chr(10).join(("UNION ALL " if i else "") + c for i, c in enumerate(_CHECKS))}
+"""
