@@ -467,6 +467,11 @@ def accident_rejects(raw: DataFrame) -> DataFrame:
     )
 
 
+def accident_rejects_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw accident rows set aside by the ingest rules, with the first reason each fails."""
+    return accident_rejects(read_accidents(spark, tables_dir))
+
+
 def accident_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean accident table: one row per valid id, times parsed, NaN as null, text trimmed."""
     return clean_accidents(read_accidents(spark, tables_dir))
