@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import time
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -20,6 +21,7 @@ from pyspark.ml.feature import IndexToString
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.util import inheritable_thread_target
 
 from tabforge.functions.labels import class_code
 from tabforge.operators.curves import (
@@ -550,32 +552,60 @@ def accident_pca_loadings(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- repeated hold-out
 
 
+REPEAT_PARALLELISM = 4
+
+
 def _repeat(runs: Sequence[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, runs)
 
 
-def repeated_tree_metrics(examples: DataFrame, seeds: Sequence[int]) -> DataFrame:
+def _per_seed(spark: SparkSession, fit, seeds: Sequence[int], parallelism: int) -> list:
+    """Run ``fit(seed)`` for every seed, up to ``parallelism`` fits at once.
+
+    Each fit is its own set of Spark jobs; submitting them from several driver
+    threads lets the scheduler overlap them, as ``CrossValidator`` does with
+    its ``parallelism`` setting.  Results keep the order of ``seeds``.
+    """
+    if parallelism <= 1 or len(seeds) <= 1:
+        return [fit(seed) for seed in seeds]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(seeds))) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(fit), seeds))
+
+
+def repeated_tree_metrics(
+    examples: DataFrame, seeds: Sequence[int], parallelism: int = REPEAT_PARALLELISM
+) -> DataFrame:
     """Long metrics of the tree job for every seed, on one parsed input."""
-    parts = []
-    for seed in seeds:
+    _tree_indexers(examples, TREE_MAX_CATEGORIES)
+
+    def one(seed: int) -> DataFrame:
         wide = tree_split_metrics(fit_tree_job(examples, seed))
-        parts.append(long_metrics(wide, TREE_JOB, seed, ["n_rows", "accuracy", "error"]))
-    return _repeat(parts)
+        return long_metrics(wide, TREE_JOB, seed, ["n_rows", "accuracy", "error"])
+
+    return _repeat(_per_seed(examples.sparkSession, one, seeds, parallelism))
 
 
 def repeated_holdout_tree(
     spark: SparkSession, tables_dir: str, seeds: Sequence[int] = tuple(REPEAT_SEEDS)
 ) -> DataFrame:
-    """Tree job over several seeds: mean, deviation and range of accuracy and error per split."""
-    metrics = repeated_tree_metrics(load_connection_examples(spark, tables_dir), seeds)
-    metrics = materialize(metrics)
+    """Tree job over several seeds: mean, deviation and range of accuracy and error per split.
+
+    Every run's rows are kept in a materialised metrics table with their seed;
+    the summary is computed from it.
+    """
+    metrics = materialize(repeated_tree_metrics(load_connection_examples(spark, tables_dir), seeds))
     summary = summarize_runs(metrics.where(F.col("metric").isin("accuracy", "error")), ["job", "split", "metric"])
     return summary.select("job", "split", "metric", "runs", "mean", "sd", "min", "max")
 
 
-def repeated_logistic_metrics(examples: DataFrame, seeds: Sequence[int]) -> DataFrame:
+def repeated_logistic_metrics(
+    examples: DataFrame, seeds: Sequence[int], parallelism: int = REPEAT_PARALLELISM
+) -> DataFrame:
     """Long metrics of the logistic job for every seed, on one parsed input."""
-    return _repeat([logistic_metrics(fit_logistic_job(examples, seed)) for seed in seeds])
+    def one(seed: int) -> DataFrame:
+        return logistic_metrics(fit_logistic_job(examples, seed))
+
+    return _repeat(_per_seed(examples.sparkSession, one, seeds, parallelism))
 
 
 def repeated_holdout_logistic(
@@ -586,9 +616,14 @@ def repeated_holdout_logistic(
     return summarize_runs(metrics, ["job", "metric"]).select("job", "metric", "runs", "mean", "sd", "min", "max")
 
 
-def repeated_forest_metrics(data: ForestInput, seeds: Sequence[int], mode: str = "indexed") -> DataFrame:
+def repeated_forest_metrics(
+    data: ForestInput, seeds: Sequence[int], mode: str = "indexed", parallelism: int = REPEAT_PARALLELISM
+) -> DataFrame:
     """Long metrics of the forest job for every seed, on one prepared input."""
-    return _repeat([forest_metrics(fit_forest_job(data, seed, mode)) for seed in seeds])
+    def one(seed: int) -> DataFrame:
+        return forest_metrics(fit_forest_job(data, seed, mode))
+
+    return _repeat(_per_seed(data.examples.sparkSession, one, seeds, parallelism))
 
 
 def repeated_holdout_forest(
