@@ -49,7 +49,7 @@ from tabforge.presets import (
     WIND_FLAGS,
     WIND_RECODE,
 )
-from tabforge.session import join_lookup
+from tabforge.session import join_lookup, spread_small_input
 from tabforge.sources.accidents import read_accidents
 
 IMPUTATION_KEYS = ["airport_code", "Month"]
@@ -234,16 +234,19 @@ def weather_token_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def accident_repeat_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids delivered more than once: number of copies and of distinct variants.
 
-    Identical rows collapse in a first aggregation (map-side, so a heavily
-    repeated id costs little); a second one counts rows and variants per id.
+    Only the id column is shuffled to find repeated ids; whole rows are
+    compared just for those ids, after a size-checked join.  Identical rows
+    collapse on the map side, so a heavily repeated id costs little.
     Grouping treats null as equal to null and NaN as equal to NaN.
     """
     df = read_accidents(spark, tables_dir)
-    variants = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_c"))
-    return (
-        variants.groupBy("id")
-        .agg(F.sum("_c").cast("bigint").alias("copies"), F.count(F.lit(1)).cast("bigint").alias("variants"))
-        .where(F.col("copies") > 1)
+    repeated = (
+        df.groupBy("id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    )
+    rows = join_lookup(df, repeated.select("id"), on=["id"], how="left_semi")
+    variants = rows.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_c"))
+    return variants.groupBy("id").agg(
+        F.sum("_c").cast("bigint").alias("copies"), F.count(F.lit(1)).cast("bigint").alias("variants")
     )
 
 
@@ -501,6 +504,7 @@ def severity_training_table(raw: DataFrame) -> DataFrame:
     """
     from tabforge.presets import KEPT_ROAD_FLAGS, SEVERITY_FEATURES
 
+    raw = spread_small_input(raw)
     ts = parse_wallclock("start_time")
     checked = F.when(
         ts.isNull(), F.raise_error(F.concat(F.lit("unparseable start_time: "), F.col("start_time")))

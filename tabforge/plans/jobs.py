@@ -11,6 +11,7 @@ table ``(job, seed, split, metric, value)`` is the common output shape.
 from __future__ import annotations
 
 import functools
+import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
@@ -62,7 +63,7 @@ from tabforge.presets import (
     TRAIN_SHARE,
     TREE_MAX_CATEGORIES,
 )
-from tabforge.session import materialize, scratch_path
+from tabforge.session import materialize, scratch_path, spread_small_input
 from tabforge.sources.accidents import read_accidents
 from tabforge.sources.connection_lines import parse_connection_lines, read_connection_lines
 from tabforge.sources.csv import read_labeled_csv, write_headerless_csv
@@ -96,8 +97,12 @@ def long_metrics(wide: DataFrame, job: str, seed: int, metrics: Sequence[str]) -
 
 
 def connection_examples(lines: DataFrame) -> DataFrame:
-    """Valid lines with a feature vector, persisted for the several passes of a fit."""
-    parsed = parse_connection_lines(lines)
+    """Valid lines with a feature vector, persisted for the several passes of a fit.
+
+    A small input held in few partitions is spread first, so parsing and each
+    pass of a fit run on every core.
+    """
+    parsed = parse_connection_lines(spread_small_input(lines))
     return with_vector(parsed, "features", "vector").persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -167,15 +172,19 @@ def tree_split_metrics(run: TreeRun) -> DataFrame:
     )
 
 
+@functools.lru_cache(maxsize=16)
+def _tree_run(spark: SparkSession, tables_dir: str, seed: int) -> TreeRun:
+    return fit_tree_job(load_connection_examples(spark, tables_dir), seed)
+
+
 def connection_tree_job(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Decision-tree job on the connection lines: accuracy and error per split."""
-    run = fit_tree_job(load_connection_examples(spark, tables_dir), seed)
-    return tree_split_metrics(run)
+    return tree_split_metrics(_tree_run(spark, tables_dir, seed))
 
 
 def decision_tree_predictions(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every valid line scored by the tree job's model, predictions decoded to label text."""
-    run = fit_tree_job(load_connection_examples(spark, tables_dir), seed)
+    run = _tree_run(spark, tables_dir, seed)
     return run.scored.select(
         "line_no",
         "split",
@@ -189,7 +198,7 @@ def decision_tree_predictions(spark: SparkSession, tables_dir: str, seed: int =
 
 def tree_confusion_matrix(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """True label against decoded predicted label, per split."""
-    run = fit_tree_job(load_connection_examples(spark, tables_dir), seed)
+    run = _tree_run(spark, tables_dir, seed)
     predicted = F.col("predicted_label").cast("double")
     return run.scored.groupBy("split", "label", predicted.alias("predicted")).agg(F.count(F.lit(1)).alias("n"))
 
@@ -199,7 +208,7 @@ def decision_tree_model_structure(spark: SparkSession, tables_dir: str, seed: in
 
     ``predicted_label`` decodes each node's prediction back to the label text.
     """
-    run = fit_tree_job(load_connection_examples(spark, tables_dir), seed)
+    run = _tree_run(spark, tables_dir, seed)
     nodes = export_tree_nodes(spark, run.model, "tree-model")
     labels = F.array(*[F.lit(x) for x in run.labels])
     return nodes.select(
@@ -309,18 +318,20 @@ def logistic_metrics(run: LogisticRun) -> DataFrame:
     )
 
 
-def _logistic_run(spark: SparkSession, tables_dir: str, seed: int) -> LogisticRun:
+@functools.lru_cache(maxsize=16)
+def logistic_run(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> LogisticRun:
+    """The logistic job fitted on ``tables_dir``; fitted once per session, seed and folder."""
     return fit_logistic_job(load_connection_examples(spark, tables_dir), seed)
 
 
 def connection_logistic_job(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Logistic job on the connection lines: AUC, accuracies, tuned cut-off and coefficients summary."""
-    return logistic_metrics(_logistic_run(spark, tables_dir, seed))
+    return logistic_metrics(logistic_run(spark, tables_dir, seed))
 
 
 def logistic_scores(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every valid line's probability, classified at 0.5 and at the tuned cut-off."""
-    run = _logistic_run(spark, tables_dir, seed)
+    run = logistic_run(spark, tables_dir, seed)
     return run.scored.select(
         "line_no",
         "split",
@@ -333,7 +344,7 @@ def logistic_scores(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SE
 
 def logistic_coefficients(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Intercept and the 41 coefficients on the original feature scale, one row per term."""
-    run = _logistic_run(spark, tables_dir, seed)
+    run = logistic_run(spark, tables_dir, seed)
     terms = [("intercept", float(run.model.intercept))] + [
         (f"f{i}", float(v)) for i, v in enumerate(run.model.coefficients.toArray())
     ]
@@ -343,26 +354,26 @@ def logistic_coefficients(spark: SparkSession, tables_dir: str, seed: int = DEFA
 
 def logistic_objective_history(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Penalised training loss at each iteration, from 0 for the starting point."""
-    run = _logistic_run(spark, tables_dir, seed)
+    run = logistic_run(spark, tables_dir, seed)
     history = list(run.model.summary.objectiveHistory)
     return spark.createDataFrame([(i, float(v)) for i, v in enumerate(history)], "iteration int, loss double")
 
 
 def logistic_roc_curve(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exact training ROC curve, one point per distinct score plus both end points."""
-    run = _logistic_run(spark, tables_dir, seed)
+    run = logistic_run(spark, tables_dir, seed)
     return roc_curve(run.train_counts, run.positives, run.negatives)
 
 
 def logistic_f_measure_curve(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Training precision, recall and F1 at every distinct score used as cut-off."""
-    run = _logistic_run(spark, tables_dir, seed)
+    run = logistic_run(spark, tables_dir, seed)
     return f_measure_curve(run.train_counts, run.positives)
 
 
 def logistic_best_threshold(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The cut-off with the largest training F1 (highest cut-off among ties)."""
-    run = _logistic_run(spark, tables_dir, seed)
+    run = logistic_run(spark, tables_dir, seed)
     return best_threshold(f_measure_curve(run.train_counts, run.positives))
 
 
@@ -370,7 +381,7 @@ def logistic_binned_roc_auc(
     spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED, bins: int = 1000
 ) -> DataFrame:
     """Training ROC down-sampled to at most ``bins`` points, and the area under it."""
-    run = _logistic_run(spark, tables_dir, seed)
+    run = logistic_run(spark, tables_dir, seed)
     points = binned_roc(run.train_counts, run.positives, run.negatives, bins)
     return trapezoid_area(points)
 
@@ -391,31 +402,50 @@ def read_severity_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_labeled_csv(spark, path, SEVERITY_FEATURES, class_name="cls")
 
 
-@dataclass
 class ForestInput:
-    """Prepared forest examples with every fitted feature transform applied."""
+    """Prepared forest examples with the label index, and feature columns fitted on demand.
 
-    examples: DataFrame
-    labels: list[str]
+    As in the hand-over job, every transform is fitted on all rows.  Only the
+    transforms a requested feature mode reads are fitted, each once; the
+    example table is persisted so every seed and mode reuses it.
+    """
 
+    def __init__(self, prepared: DataFrame):
+        coded = with_vector(prepared, "features", "vector").withColumn("class_code", class_code("cls"))
+        coded = coded.persist(StorageLevel.MEMORY_AND_DISK)
+        label_index = fit_label_index(coded, "class_code", "indexed_label")
+        self.labels = list(label_index.labels)
+        self.base = label_index.transform(coded)
+        self._models: dict[str, object] = {}
+        self._lock = threading.Lock()
+
+    def _model(self, mode: str):
+        with self._lock:
+            if mode not in self._models:
+                if mode == "indexed":
+                    self._models[mode] = fit_category_index(self.base, "vector", "indexed", FOREST_MAX_CATEGORIES)
+                elif mode == "scaled":
+                    self._models[mode] = fit_scaler(self.base, "vector", "scaled")
+                elif mode == "pca":
+                    self._models[mode] = fit_pca(self.base, "vector", "pca", k=1)
+                else:
+                    scaler = self._models.get("scaled") or fit_scaler(self.base, "vector", "scaled")
+                    self._models["scaled"] = scaler
+                    self._models[mode] = fit_pca(scaler.transform(self.base), "scaled", "scaled_pca", k=1)
+            return self._models[mode]
+
+    def with_features(self, df: DataFrame, mode: str) -> DataFrame:
+        """``df`` (rows of the base table) with the feature column of ``mode`` added."""
+        if mode not in FOREST_MODES:
+            raise ValueError(f"unknown features mode {mode!r}; expected one of {FOREST_MODES}")
+        if mode == "scaled_pca":
+            df = self._model("scaled").transform(df)
+        return self._model(mode).transform(df)
 
-def forest_input(prepared: DataFrame) -> ForestInput:
-    """Vectorise the prepared rows and fit the label index, category index, scaler and PCA.
 
-    As in the hand-over job, every transform is fitted on all rows; the
-    result is persisted so each seed and feature mode reuses it.
-    """
-    coded = with_vector(prepared, "features", "vector").withColumn("class_code", class_code("cls"))
-    coded = coded.persist(StorageLevel.MEMORY_AND_DISK)
-    label_index = fit_label_index(coded, "class_code", "indexed_label")
-    category_index = fit_category_index(coded, "vector", "indexed", FOREST_MAX_CATEGORIES)
-    scaler = fit_scaler(coded, "vector", "scaled")
-    staged = scaler.transform(category_index.transform(label_index.transform(coded)))
-    pca = fit_pca(staged, "vector", "pca", k=1)
-    staged = pca.transform(staged)
-    scaled_pca = fit_pca(staged, "scaled", "scaled_pca", k=1)
-    staged = scaled_pca.transform(staged).persist(StorageLevel.MEMORY_AND_DISK)
-    return ForestInput(examples=staged, labels=list(label_index.labels))
+def forest_input(prepared: DataFrame) -> ForestInput:
+    """Forest examples from prepared ``(features, cls)`` rows."""
+    return ForestInput(prepared)
 
 
 def prepared_severity_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -445,10 +475,12 @@ class ForestRun:
 
 def fit_forest_job(data: ForestInput, seed: int = DEFAULT_SEED, mode: str = "indexed",
                    train_share: float = TRAIN_SHARE) -> ForestRun:
-    """Fit the severity forest on the training split of one feature mode and score all rows."""
-    if mode not in FOREST_MODES:
-        raise ValueError(f"unknown features mode {mode!r}; expected one of {FOREST_MODES}")
-    split = seeded_split(data.examples, seed, train_share)
+    """Fit the severity forest on the training split of one feature mode and score all rows.
+
+    The split is drawn on the persisted base table before any feature column
+    is added, so every mode sees the same assignment for a seed.
+    """
+    split = data.with_features(seeded_split(data.base, seed, train_share), mode)
     forest = random_forest(mode, "indexed_label", seed, max_bins=32)
     model = forest.fit(split.where(F.col("split") == "train"))
     return ForestRun(seed=seed, mode=mode, model=model, scored=model.transform(split))
@@ -467,16 +499,21 @@ def forest_metrics(run: ForestRun) -> DataFrame:
     return long_metrics(split_metrics(forest_class_table(run)), FOREST_JOB, run.seed, FOREST_METRICS)
 
 
+@functools.lru_cache(maxsize=16)
+def _forest_run(spark: SparkSession, tables_dir: str, seed: int, mode: str) -> ForestRun:
+    return fit_forest_job(load_forest_input(spark, tables_dir), seed, mode)
+
+
 def accident_forest_job(
     spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED, mode: str = "indexed"
 ) -> DataFrame:
     """Random-forest job on the prepared accident table: accuracy, recall, precision per split."""
-    return forest_metrics(fit_forest_job(load_forest_input(spark, tables_dir), seed, mode))
+    return forest_metrics(_forest_run(spark, tables_dir, seed, mode))
 
 
 def forest_class_metrics(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per-class counts, recall and precision of the forest, with split-level metrics."""
-    run = fit_forest_job(load_forest_input(spark, tables_dir), seed, "indexed")
+    run = _forest_run(spark, tables_dir, seed, "indexed")
     return forest_class_table(run).select(
         "split", "class", "support", "predicted", "correct", "recall", "precision",
         "accuracy", "weighted_recall", "weighted_precision",
@@ -485,8 +522,7 @@ def forest_class_metrics(spark: SparkSession, tables_dir: str, seed: int = DEFAU
 
 def forest_model_structure(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every node of every tree of the forest, with the importance of the node's split slot."""
-    data = load_forest_input(spark, tables_dir)
-    run = fit_forest_job(data, seed, "indexed")
+    run = _forest_run(spark, tables_dir, seed, "indexed")
     nodes = export_tree_nodes(spark, run.model, "forest-model")
     importances = run.model.featureImportances.toArray()
     table = spark.createDataFrame(
@@ -520,10 +556,9 @@ def forest_feature_mode_comparison(
     spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Forest accuracy and weighted precision under each of the four feature modes."""
-    data = load_forest_input(spark, tables_dir)
     parts = []
     for mode in FOREST_MODES:
-        run = fit_forest_job(data, seed, mode)
+        run = _forest_run(spark, tables_dir, seed, mode)
         parts.append(
             split_metrics(forest_class_table(run)).select(
                 F.lit(mode).alias("mode"), "split", "n_rows", "accuracy", "weighted_precision"
@@ -623,7 +658,8 @@ def repeated_forest_metrics(
     def one(seed: int) -> DataFrame:
         return forest_metrics(fit_forest_job(data, seed, mode))
 
-    return _repeat(_per_seed(data.examples.sparkSession, one, seeds, parallelism))
+    data.with_features(data.base, mode)
+    return _repeat(_per_seed(data.base.sparkSession, one, seeds, parallelism))
 
 
 def repeated_holdout_forest(

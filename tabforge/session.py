@@ -71,3 +71,19 @@ def join_lookup(
     if n <= max_broadcast_rows:
         return rows.join(F.broadcast(lookup), on=on, how=how)
     return rows.join(lookup, on=on, how=how)
+
+
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a table that arrives in fewer partitions than the cluster can run at once.
+
+    A small input stored as one file (one row group) is read by a single task,
+    which then also runs every row-level step and, for a cached training
+    table, every pass of a fit.  Such an input is repartitioned round-robin
+    to the default parallelism.  An input that already has enough partitions,
+    as any large table does, is returned unchanged, so no shuffle is added at
+    scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

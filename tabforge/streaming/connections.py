@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabforge.operators.features import with_vector
 from tabforge.operators.models import probability_of
-from tabforge.plans.jobs import fit_logistic_job, load_connection_examples
+from tabforge.plans.jobs import logistic_run
 from tabforge.presets import DEFAULT_SEED
 from tabforge.session import scratch_path
 from tabforge.sources.connection_lines import connection_line_errors, parse_connection_lines
@@ -53,7 +53,7 @@ def connection_stream_class_counts(spark: SparkSession, tables_dir: str) -> Data
 
 def save_scoring_model(spark: SparkSession, tables_dir: str, folder: str, seed: int = DEFAULT_SEED) -> None:
     """Fit the logistic job on the whole table as a batch and save its model and tuned cut-off."""
-    run = fit_logistic_job(load_connection_examples(spark, tables_dir), seed)
+    run = logistic_run(spark, tables_dir, seed)
     run.model.write().overwrite().save(os.path.join(folder, "model"))
     spark.createDataFrame([(run.threshold,)], "best_threshold double").write.mode("overwrite").parquet(
         os.path.join(folder, "threshold")
