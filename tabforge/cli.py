@@ -27,7 +27,7 @@ from tabforge.plans import accidents as A
 from tabforge.plans import jobs as J
 from tabforge.presets import DEFAULT_SEED
 from tabforge.sources.accidents import ACCIDENT_SCHEMA, read_accident_csv
-from tabforge.sources.connection_lines import connection_line_errors
+from tabforge.sources.connection_lines import connection_line_errors, read_labeled_text
 from tabforge.sources.csv import write_headerless_csv
 
 
@@ -49,11 +49,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     position (partition order, then order within the partition), which is
     stable for the same files.
     """
-    if path.lower().endswith(".parquet") or os.path.isdir(os.path.join(path, "_delta_log")):
+    if path.lower().endswith(".parquet"):
         return spark.read.parquet(path)
-    text = spark.read.text(path).select(F.input_file_name().alias("source_file"), F.col("value").alias("line"))
-    indexed = text.rdd.zipWithIndex().map(lambda p: (p[1], p[0][0], p[0][1]))
-    return spark.createDataFrame(indexed, "line_no long, source_file string, line string")
+    return read_labeled_text(spark, path)
 
 
 def write_report(spark: SparkSession, lines: Sequence[str], folder: str) -> None:

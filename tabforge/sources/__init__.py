@@ -4,15 +4,18 @@ from tabforge.sources.tables import read_table, table_path
 from tabforge.sources.accidents import read_accidents, read_accident_csv
 from tabforge.sources.connection_lines import (
     connection_line_errors,
+    labeled_text_scan,
     parse_connection_lines,
     read_connection_lines,
     read_labeled_text,
 )
 from tabforge.sources.run_reports import parse_run_reports, read_run_reports
-from tabforge.sources.csv import read_labeled_csv, write_headerless_csv
+from tabforge.sources.csv import read_csv_with_header, read_labeled_csv, write_headerless_csv
 
 __all__ = [
     "connection_line_errors",
+    "labeled_text_scan",
+    "read_csv_with_header",
     "parse_connection_lines",
     "parse_run_reports",
     "read_accident_csv",

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DoubleType,
@@ -15,6 +14,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from tabforge.sources.csv import DEFAULT_NULL_MARKERS, read_csv_with_header
 from tabforge.sources.tables import read_table
 
 # Columns of the raw accident records, in delivery order, with their types.
@@ -71,10 +71,6 @@ ACCIDENT_COLUMNS = [
 _TYPES = {"string": StringType(), "int": IntegerType(), "double": DoubleType(), "boolean": BooleanType()}
 ACCIDENT_SCHEMA = StructType([StructField(n, _TYPES[t], True) for n, t in ACCIDENT_COLUMNS])
 
-# Markers that a CSV export uses for a missing value.
-DEFAULT_NULL_MARKERS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
-
-
 def read_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw ``accidents`` table, columns as delivered."""
     return read_table(spark, tables_dir, "accidents")
@@ -83,26 +79,8 @@ def read_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_accident_csv(
     spark: SparkSession,
     path: str,
-    schema: StructType | None = None,
+    schema: StructType | None = ACCIDENT_SCHEMA,
     null_markers: Sequence[str] = DEFAULT_NULL_MARKERS,
 ) -> DataFrame:
-    """Read a CSV export with a header row.
-
-    With ``schema`` the scan is typed and needs no inference pass; without it
-    Spark infers the types.  Every text value equal to one of ``null_markers``
-    becomes null, as spreadsheet exports write missing values in several ways.
-    """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-    if schema is not None:
-        df = reader.schema(schema).csv(path)
-    else:
-        df = reader.option("inferSchema", True).csv(path)
-    markers = list(null_markers)
-    if not markers:
-        return df
-    cleaned = {
-        f.name: F.when(~F.col(f"`{f.name}`").isin(markers), F.col(f"`{f.name}`"))
-        for f in df.schema.fields
-        if isinstance(f.dataType, StringType)
-    }
-    return df.withColumns(cleaned) if cleaned else df
+    """Read an accident CSV export with a header, typed by the raw schema unless told otherwise."""
+    return read_csv_with_header(spark, path, schema, null_markers)

@@ -30,10 +30,41 @@ def read_connection_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_labeled_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read headerless text files as ``(source_file, line)`` rows, one per line."""
-    return spark.read.text(path).select(
-        F.input_file_name().alias("source_file"), F.col("value").alias("line")
-    )
+    """Read headerless text files as ``(line_no, source_file, line)`` rows, one per line.
+
+    Lines are numbered by position over the files in read order (partition,
+    then place in the partition), which is stable for the same files.
+    """
+    text = spark.read.text(path).select(F.input_file_name().alias("source_file"), F.col("value").alias("line"))
+    numbered = text.rdd.zipWithIndex().map(lambda pair: (pair[1], pair[0][0], pair[0][1]))
+    return spark.createDataFrame(numbered, "line_no long, source_file string, line string")
+
+
+def labeled_text_scan(
+    spark: SparkSession,
+    path: str,
+    n_features: int = CONNECTION_FEATURES,
+    on_error: str = "fail",
+    negative: str = NORMAL_CLASS,
+) -> DataFrame:
+    """Parse labelled text files into ``(line_no, features, cls, label)``.
+
+    With ``on_error="fail"`` the scan raises as soon as any line fails to
+    parse (wrong width, bad number or empty class); with ``"drop"`` such lines
+    are left out (``connection_line_errors`` lists them).
+    """
+    if on_error not in ("fail", "drop"):
+        raise ValueError("on_error must be 'fail' or 'drop'")
+    lines = read_labeled_text(spark, path)
+    valid = F.col("line").rlike(_valid_line_pattern(n_features))
+    if on_error == "fail":
+        lines = lines.withColumn(
+            "line",
+            F.when(valid, F.col("line")).otherwise(
+                F.raise_error(F.concat(F.lit("malformed labelled line: "), F.col("line")))
+            ),
+        )
+    return parse_connection_lines(lines, n_features=n_features, negative=negative)
 
 
 def _fields(line: str = "line"):
