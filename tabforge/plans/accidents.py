@@ -25,6 +25,7 @@ from tabforge.functions import (
     severity_class,
 )
 from tabforge.operators.encode import frequency_rank_encode, group_means, impute_group_mean
+from tabforge.operators.quantiles import exact_percentile_disc
 from tabforge.operators.profile import (
     cardinality_estimates,
     distinct_with_counts,
@@ -364,8 +365,8 @@ def road_feature_severity_lift(spark: SparkSession, tables_dir: str) -> DataFram
 def accident_duration_by_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traffic impact in minutes per severity: count, mean, lower median and maximum.
 
-    The median is exact (``percentile_disc``), whose buffer holds one counter
-    per distinct duration of the group, not one entry per row.
+    The median is exact and computed by ``exact_percentile_disc``, which never
+    gathers a severity level's durations in one task.
     """
     df = read_accidents(spark, tables_dir)
     start = parse_wallclock("start_time")
@@ -375,12 +376,15 @@ def accident_duration_by_severity(spark: SparkSession, tables_dir: str) -> DataF
     rows = df.select("severity", minutes).where(
         F.col("severity").isNotNull() & F.col("minutes").isNotNull()
     )
-    return rows.groupBy("severity").agg(
+    stats = rows.groupBy("severity").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("minutes").alias("mean_minutes"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY minutes)").alias("median_minutes"),
         F.max("minutes").alias("max_minutes"),
     )
+    median = exact_percentile_disc(rows, ["severity"], "minutes", 0.5, out="median_minutes")
+    return stats.join(median, on="severity", how="left").select(
+        "severity", "n", "mean_minutes", "median_minutes", "max_minutes"
+    )
 
 
 def weather_measure_quantiles(

@@ -7,8 +7,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark import StorageLevel
 from pyspark.sql.streaming import StreamingQuery
 
+from tabforge.session import BROADCAST_MAX_ROWS
 from tabforge.sources.tables import table_path
 
 BATCH_COLUMN = "batch_id"
@@ -70,16 +72,25 @@ def insert_new_keys(
 ) -> None:
     """Merge a micro-batch into ``table`` by ``keys``: rows whose key is already stored are skipped.
 
-    The batch is de-duplicated on the keys first; the anti-join against the
-    keys of earlier batches makes replays and repeated deliveries harmless.
+    The batch is de-duplicated on the keys first.  Its keys (a size-checked
+    lookup, broadcast when small) are matched against the stored keys with a
+    semi-join, so the stored table is only scanned, never shuffled; the batch
+    then drops the keys found.  Replays and repeated deliveries are harmless.
     """
     spark = batch.sparkSession
-    batch = batch.dropDuplicates(list(keys))
+    keys = list(keys)
+    batch = batch.dropDuplicates(keys).persist(StorageLevel.MEMORY_AND_DISK)
     schema = batch.schema.add(BATCH_COLUMN, "long")
     stored = earlier_batches(spark, table, batch_id, schema)
+    fresh = batch
     if stored is not None:
-        batch = batch.join(stored.select(*keys), on=list(keys), how="left_anti")
-    write_batch(batch, table, batch_id)
+        batch_keys = batch.select(*keys)
+        if batch.count() <= BROADCAST_MAX_ROWS:
+            batch_keys = F.broadcast(batch_keys)
+        seen = stored.select(*keys).join(batch_keys, on=keys, how="left_semi").distinct()
+        fresh = batch.join(seen, on=keys, how="left_anti")
+    write_batch(fresh, table, batch_id)
+    batch.unpersist()
 
 
 def read_batches(spark: SparkSession, table: str) -> DataFrame:

@@ -144,3 +144,24 @@ def test_categorical_slots_scaler_and_pca_small_rows(spark):
     proj = sorted(float(np.dot(r, top)) for r in rows)
     assert proj == pytest.approx(sorted([4.1273, 3.2655, 6.1168, 9.8187]), abs=1e-3)
     assert math.isclose(float(model.explainedVariance[0]), w[-1] / w.sum(), rel_tol=1e-9)
+
+
+@pytest.mark.parametrize("direct_limit", [2_000_000, 3])
+def test_exact_percentile_disc_matches_brute_force(spark, monkeypatch, direct_limit):
+    import tabforge.operators.quantiles as Q
+    from tabforge.operators.quantiles import exact_percentile_disc
+
+    monkeypatch.setattr(Q, "DIRECT_LIMIT", direct_limit)
+    monkeypatch.setattr(Q, "PAIRS_PER_RANGE", 5)
+    rnd = random.Random(11)
+    rows = [("a", float(rnd.randint(0, 40))) for _ in range(101)]
+    rows += [("b", float(rnd.randint(-5, 5))) for _ in range(60)] + [("b", None)]
+    rows += [("c", 7.0)] * 30 + [("d", 1.5)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    for p in (0.5, 0.01, 0.99, 1.0):
+        got = {r.g: r.v for r in exact_percentile_disc(df, ["g"], "v", p).collect()}
+        want = {}
+        for g in "abcd":
+            vals = sorted(v for k, v in rows if k == g and v is not None)
+            want[g] = vals[max(1, math.ceil(p * len(vals))) - 1]
+        assert got == want, p
