@@ -294,6 +294,21 @@ def severity_by_state_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.groupBy("state", "Year").agg(*_severity_stats())
 
 
+def accident_weekly_severity_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accidents, mean severity and share of the worst level per state and ISO week of the start time.
+
+    ``week_year`` is the ISO week-numbering year, so the first days of January
+    can belong to the last week of the previous year.
+    """
+    df = read_accidents(spark, tables_dir).withColumn("ts", parse_wallclock("start_time"))
+    rows = df.where(F.col("state").isNotNull() & F.col("ts").isNotNull() & F.col("severity").isNotNull())
+    return rows.groupBy(
+        "state",
+        F.expr("extract(YEAROFWEEK FROM ts)").cast("int").alias("week_year"),
+        F.weekofyear("ts").cast("int").alias("week"),
+    ).agg(*_severity_stats())
+
+
 def top_airports_by_accidents(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` airports with the most accidents, their severity mix and precipitation gaps.
 

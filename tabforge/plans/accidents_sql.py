@@ -423,3 +423,10 @@ SELECT distance_mi, zipcode, {", ".join(WEATHER_MEASURES)}, {", ".join(KEPT_ROAD
        ELSE CAST(severity AS VARCHAR) END AS severity
 FROM z JOIN sc ON z.side = sc.side
 """
+
+ACCIDENT_WEEKLY_SEVERITY_TREND_SQL = f"""
+WITH t AS (SELECT state, severity, {_ts('start_time')} AS ts FROM accidents)
+SELECT state, CAST(isoyear(ts) AS INTEGER) AS week_year, CAST(weekofyear(ts) AS INTEGER) AS week, count(*) AS n,
+  avg(severity) AS mean_severity, avg(CASE WHEN severity = 4 THEN 1.0 ELSE 0.0 END) AS severe_share
+FROM t WHERE state IS NOT NULL AND ts IS NOT NULL AND severity IS NOT NULL GROUP BY 1, 2, 3
+"""

@@ -672,6 +672,29 @@ def repeated_holdout_forest(
     return summary.select("job", "split", "metric", "runs", "mean", "sd", "min", "max")
 
 
+def forest_feature_importances(
+    spark: SparkSession, tables_dir: str, seeds: Sequence[int] = tuple(REPEAT_SEEDS)
+) -> DataFrame:
+    """Importance of each prepared feature in the accident forest, summarised over several seeds.
+
+    One forest per seed is fitted on the same prepared input (fits run
+    concurrently); each forest's importances sum to 1.  Output per feature:
+    runs, mean, sample deviation, minimum and maximum importance.
+    """
+    data = load_forest_input(spark, tables_dir)
+    data.with_features(data.base, "indexed")
+
+    def one(seed: int) -> list[tuple]:
+        model = fit_forest_job(data, seed, "indexed").model
+        return [(seed, i, SEVERITY_FEATURES[i], float(v)) for i, v in enumerate(model.featureImportances.toArray())]
+
+    rows = [r for part in _per_seed(spark, one, seeds, REPEAT_PARALLELISM) for r in part]
+    table = spark.createDataFrame(rows, "seed bigint, slot int, feature string, value double")
+    return summarize_runs(table, ["slot", "feature"]).select(
+        "slot", "feature", "runs", F.col("mean").alias("mean_importance"), "sd", "min", "max"
+    )
+
+
 def elapsed_ms(start: float) -> int:
     """Milliseconds since ``start`` (a ``time.perf_counter`` value)."""
     return int(round((time.perf_counter() - start) * 1000))

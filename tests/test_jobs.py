@@ -116,3 +116,10 @@ def test_pca_loadings_match_numpy(spark, sf001):
     top = v[:, -1] * np.sign(v[np.argmax(np.abs(v[:, -1])), -1])
     assert vec == pytest.approx(top, abs=1e-6)
     assert loadings[0].explained == pytest.approx(w[-1] / w.sum(), rel=1e-6)
+
+
+def test_forest_feature_importances_sum_to_one(spark, sf001):
+    rows = J.forest_feature_importances(spark, sf001, seeds=(1, 2)).collect()
+    assert [r.feature for r in sorted(rows, key=lambda r: r.slot)] == SEVERITY_FEATURES
+    assert all(r.runs == 2 and r.min <= r.mean_importance <= r.max for r in rows)
+    assert sum(r.mean_importance for r in rows) == pytest.approx(1.0)

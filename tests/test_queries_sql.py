@@ -49,6 +49,7 @@ CASES = [
     (A.accident_duration_by_severity, AS.ACCIDENT_DURATION_BY_SEVERITY_SQL),
     (A.accidents_of_year, AS.ACCIDENTS_OF_YEAR_SQL),
     (A.accident_preview, AS.ACCIDENT_PREVIEW_SQL),
+    (A.accident_weekly_severity_trend, AS.ACCIDENT_WEEKLY_SEVERITY_TREND_SQL),
     (A.accident_ingest, AS.ACCIDENT_INGEST_SQL),
     (A.accident_severity_prep, AS.ACCIDENT_SEVERITY_PREP_SQL),
     (C.connection_lines_parse, CS.CONNECTION_LINES_PARSE_SQL),
