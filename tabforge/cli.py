@@ -29,6 +29,7 @@ from tabforge.presets import DEFAULT_SEED
 from tabforge.sources.accidents import ACCIDENT_SCHEMA, read_accident_csv
 from tabforge.sources.connection_lines import connection_line_errors, read_labeled_text
 from tabforge.sources.csv import write_headerless_csv
+from tabforge.sources.run_reports import append_metrics, write_run_report
 
 
 def _session() -> SparkSession:
@@ -54,16 +55,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_labeled_text(spark, path)
 
 
-def write_report(spark: SparkSession, lines: Sequence[str], folder: str) -> None:
-    """Write a run report: one text file of ``Name = value`` lines."""
-    spark.createDataFrame([("\n".join(lines),)], "value string").coalesce(1).write.mode("overwrite").text(folder)
-
-
-def append_metrics(metrics: DataFrame, folder: str) -> None:
-    """Append a run's rows to the long metrics table ``(job, seed, split, metric, value)``."""
-    metrics.select("job", "seed", "split", "metric", "value").write.mode("append").parquet(folder)
-
-
 def run_tree(spark: SparkSession, lines_path: str, out: str, seed: int) -> None:
     start = time.perf_counter()
     lines = read_lines(spark, lines_path)
@@ -71,7 +62,7 @@ def run_tree(spark: SparkSession, lines_path: str, out: str, seed: int) -> None:
     run = J.fit_tree_job(J.connection_examples(lines), seed)
     wide = {r.split: r for r in J.tree_split_metrics(run).collect()}
     elapsed = J.elapsed_ms(start)
-    write_report(
+    write_run_report(
         spark,
         [
             f"Seed used: {seed}",
@@ -97,7 +88,7 @@ def run_logistic(spark: SparkSession, lines_path: str, out: str, seed: int) -> N
     coef = run.model.coefficients.toArray()
     nz = [i for i, v in enumerate(coef) if v != 0.0]
     elapsed = J.elapsed_ms(start)
-    write_report(
+    write_run_report(
         spark,
         [
             f"Seed used: {seed}",
@@ -126,7 +117,7 @@ def run_forest(spark: SparkSession, csv_path: str, out: str, seed: int, mode: st
     long = J.forest_metrics(run)
     m = {(r.split, r.metric): r.value for r in long.collect()}
     elapsed = J.elapsed_ms(start)
-    write_report(
+    write_run_report(
         spark,
         [
             f"Seed used: {seed}",

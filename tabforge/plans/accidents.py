@@ -23,6 +23,7 @@ from tabforge.functions import (
     parse_wallclock,
     recode_values,
     severity_class,
+    trim_to_null,
 )
 from tabforge.operators.encode import frequency_rank_encode, group_means, impute_group_mean
 from tabforge.operators.quantiles import exact_percentile_disc
@@ -42,7 +43,9 @@ from tabforge.operators.profile import (
 from tabforge.presets import (
     CALENDAR_COLUMNS,
     CATEGORY_COLUMNS,
+    KEPT_ROAD_FLAGS,
     ROAD_FLAGS,
+    SEVERITY_FEATURES,
     TWILIGHT_COLUMNS,
     WEATHER_KEYWORDS,
     WEATHER_MEASURES,
@@ -454,8 +457,6 @@ def accident_validity(df: DataFrame) -> Column:
 
 def clean_accident_columns(df: DataFrame) -> list[Column]:
     """Typed, trimmed columns in table order: times parsed, NaN as null, blank text as null."""
-    from tabforge.functions import trim_to_null
-
     out = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
@@ -521,8 +522,6 @@ def severity_training_table(raw: DataFrame) -> DataFrame:
     postal code to integer (dropping rows without one); side as frequency
     rank over the surviving rows; night flags; severity class.
     """
-    from tabforge.presets import KEPT_ROAD_FLAGS, SEVERITY_FEATURES
-
     raw = spread_small_input(raw)
     ts = parse_wallclock("start_time")
     checked = F.when(

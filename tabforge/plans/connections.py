@@ -12,6 +12,7 @@ from tabforge.sources.connection_lines import (
     connection_line_errors as line_errors,
     parse_connection_lines,
     read_connection_lines,
+    valid_line,
 )
 
 
@@ -32,10 +33,8 @@ def connection_line_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def connection_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of valid and invalid lines, from one pass."""
-    from tabforge.sources.connection_lines import _valid_line_pattern
-
     lines = read_connection_lines(spark, tables_dir)
-    ok = F.col("line").rlike(_valid_line_pattern(CONNECTION_FEATURES))
+    ok = valid_line(CONNECTION_FEATURES)
     return lines.agg(
         F.count_if(ok).alias("valid_lines"), F.count_if(~ok).alias("invalid_lines")
     )

@@ -55,7 +55,6 @@ from tabforge.operators.split import keyed_split, seeded_split
 from tabforge.operators.summary import summarize_runs
 from tabforge.plans.accidents import severity_training_table
 from tabforge.presets import (
-    CONNECTION_FEATURES,
     DEFAULT_SEED,
     FOREST_MAX_CATEGORIES,
     REPEAT_SEEDS,

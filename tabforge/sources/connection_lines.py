@@ -24,6 +24,11 @@ def _valid_line_pattern(n_features: int) -> str:
     return rf"^({NUMBER_PATTERN},){{{n_features}}}[^,]+$"
 
 
+def valid_line(n_features: int = CONNECTION_FEATURES, line: str = "line"):
+    """True when the text line parses: ``n_features`` decimal numbers and a non-empty class."""
+    return F.col(line).rlike(_valid_line_pattern(n_features))
+
+
 def read_connection_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw ``connection_lines`` table: line_no, source_file, line."""
     return read_table(spark, tables_dir, "connection_lines")

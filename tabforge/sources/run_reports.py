@@ -165,3 +165,14 @@ def parse_run_reports(reports: DataFrame) -> DataFrame:
         .where(F.col("value").isNotNull())
         .select("report_id", "job", "seed", "split", "metric", "value")
     )
+
+
+def write_run_report(spark: SparkSession, lines: list[str], folder: str) -> None:
+    """Write one run report: a single text file of ``Name = value`` / ``Name: value`` lines."""
+    body = spark.createDataFrame([("\n".join(lines),)], "value string")
+    body.coalesce(1).write.mode("overwrite").text(folder)
+
+
+def append_metrics(metrics: DataFrame, folder: str) -> None:
+    """Append a run's rows to the long metrics table ``(job, seed, split, metric, value)``."""
+    metrics.select("job", "seed", "split", "metric", "value").write.mode("append").parquet(folder)

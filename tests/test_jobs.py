@@ -1,4 +1,4 @@
-"""Invariants of the classifier jobs (they have no exact reference output)."""
+"""Invariants of the classifier jobs, whose fitted results have no exact expected value."""
 
 from __future__ import annotations
 
