@@ -22,7 +22,7 @@ from tabforge.functions.text import (
     recode_values,
     trim_to_null,
 )
-from tabforge.functions.numeric import bool_to_double, nan_to_null
+from tabforge.functions.numeric import bool_to_double, exact_mean, nan_to_null
 
 __all__ = [
     "binary_label",
@@ -31,6 +31,7 @@ __all__ = [
     "class_code",
     "contains_flag",
     "day_of_year_noleap",
+    "exact_mean",
     "keyword_flag",
     "leading_int",
     "nan_to_null",

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabforge.functions.numeric import nan_to_null
+from tabforge.functions.numeric import exact_mean, nan_to_null
 from tabforge.operators.profile import rank_by_count
 from tabforge.session import join_lookup
 
@@ -27,7 +27,8 @@ def group_means(
     """One row per key combination without null keys: ``rows`` and the mean of each measure.
 
     Null and NaN values are left out of each mean; a group without any present
-    value gets a null mean.
+    value gets a null mean.  Means come from exact fixed-point sums, so they
+    do not depend on how the rows are partitioned.
     """
     cond = F.lit(True)
     for k in keys:
@@ -37,7 +38,7 @@ def group_means(
         .groupBy(*[_q(k) for k in keys])
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            *[F.avg(nan_to_null(_q(m))).alias(f"{prefix}{m}") for m in measures],
+            *[exact_mean(_q(m)).alias(f"{prefix}{m}") for m in measures],
         )
     )
 

@@ -41,7 +41,9 @@ SELECT id, ts, {_CALENDAR} FROM t
 """
 
 _CLEAN_MEASURES = ",\n    ".join(f"CASE WHEN isnan({m}) THEN NULL ELSE {m} END AS {m}" for m in WEATHER_MEASURES)
-_MEANS = ",\n    ".join(f"avg({m}) AS mean_{m}" for m in WEATHER_MEASURES)
+_MEANS = ",\n    ".join(
+    f"CAST(sum(CAST({m} AS DECIMAL(38,12))) AS DOUBLE) / count({m}) AS mean_{m}" for m in WEATHER_MEASURES
+)
 _FILLED = ",\n    ".join(f"coalesce(t.{m}, g.mean_{m}) AS {m}" for m in WEATHER_MEASURES)
 
 _MEASURE_TABLE = f"""

@@ -49,16 +49,27 @@ def normalized(rows, digits: int = 6) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
-def assert_same_rows(df, sql: str, tables_dir: str, digits: int = 6) -> None:
-    """Same column names, and equal rows as multisets after rounding doubles."""
+def _close(a, b, rel: float, abs_: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
+    return a == b
+
+
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, repr(_norm(v, 3))) for v in row)
+
+
+def assert_same_rows(df, sql: str, tables_dir: str, rel: float = 1e-9, abs_: float = 1e-9) -> None:
+    """Same column names, and equal rows as multisets, doubles compared with a tolerance."""
     cols, expected = duckdb_rows(sql, tables_dir)
     assert list(df.columns) == cols, f"columns differ: {df.columns} vs {cols}"
-    actual = [tuple(r) for r in df.collect()]
-    a, e = normalized(actual, digits), normalized(expected, digits)
-    if a != e:
-        missing = list((e - a).elements())[:5]
-        extra = list((a - e).elements())[:5]
-        raise AssertionError(
-            f"rows differ: {len(actual)} vs {len(expected)} rows; "
-            f"expected but absent {missing}; present but unexpected {extra}"
-        )
+    actual = [tuple(_norm(v, 12) for v in r) for r in df.collect()]
+    expected = [tuple(_norm(v, 12) for v in r) for r in expected]
+    assert len(actual) == len(expected), f"row counts differ: {len(actual)} vs {len(expected)}"
+    if normalized(actual) == normalized(expected):
+        return
+    a, e = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
+    bad = [(x, y) for x, y in zip(a, e) if not _close(x, y, rel, abs_)]
+    assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
