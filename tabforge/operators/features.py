@@ -24,21 +24,27 @@ def as_array(vector_col: str):
     return vector_to_array(F.col(vector_col))
 
 
-def fit_label_index(df: DataFrame, label: str, out: str):
-    """Index labels by falling frequency, ties by their text form (``StringIndexer``)."""
+def fit_label_index(df: DataFrame, label: str, out: str, handle_invalid: str = "error"):
+    """Index labels by falling frequency, ties by their text form (``StringIndexer``).
+
+    ``handle_invalid="keep"`` gives labels unseen at fit time an extra index.
+    """
     return StringIndexer(
-        inputCol=label, outputCol=out, stringOrderType="frequencyDesc", handleInvalid="error"
+        inputCol=label, outputCol=out, stringOrderType="frequencyDesc", handleInvalid=handle_invalid
     ).fit(df)
 
 
-def fit_category_index(df: DataFrame, vector: str, out: str, max_categories: int):
+def fit_category_index(
+    df: DataFrame, vector: str, out: str, max_categories: int, handle_invalid: str = "error"
+):
     """Mark slots with at most ``max_categories`` distinct values categorical (``VectorIndexer``).
 
     Category 0.0 gets index 0 and the other values ascend; the map is stored
     in the output column's metadata, where the tree learners read it.
+    ``handle_invalid="keep"`` maps values unseen at fit time to an extra category.
     """
     return VectorIndexer(
-        inputCol=vector, outputCol=out, maxCategories=max_categories, handleInvalid="error"
+        inputCol=vector, outputCol=out, maxCategories=max_categories, handleInvalid=handle_invalid
     ).fit(df)
 
 

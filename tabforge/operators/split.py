@@ -33,3 +33,16 @@ def seeded_split(df: DataFrame, seed: int, train_share: float = 0.7, out: str =
     """
     u = F.rand(seed)
     return df.withColumn(out, F.when(u < F.lit(train_share), F.lit("train")).otherwise(F.lit("test")))
+
+
+def train_test_split(
+    df: DataFrame, seed: int, train_share: float = 0.7, key: str | None = None, out: str = "split"
+) -> DataFrame:
+    """Add ``split`` (train/test): keyed by ``key`` when given, else a seeded draw per row.
+
+    The keyed form is reproducible under any partitioning and keeps a row's
+    assignment when other rows are added; use it whenever a unique key exists.
+    """
+    if key is not None:
+        return keyed_split(df, key, seed, train_share, out)
+    return seeded_split(df, seed, train_share, out)

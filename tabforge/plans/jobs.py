@@ -142,15 +142,28 @@ def fit_tree_job(
     max_categories: int = TREE_MAX_CATEGORIES,
     train_share: float = TRAIN_SHARE,
     max_depth: int = 5,
+    fit_on: str = "all",
 ) -> TreeRun:
     """Fit the tree for ``normal`` against all other classes and score every line.
 
-    Label and category indexers are fitted on all valid lines; the tree sees
-    the training split only.  ``maxBins`` grows beyond 32 only when a
-    categorical slot has more values.
+    With ``fit_on="all"`` the label and category indexers see all valid
+    lines, as the job always did; ``fit_on="train"`` fits them on the training
+    split only, so no test value shapes the features, and values unseen there
+    get an extra index.  The tree sees the training split only.  ``maxBins``
+    grows beyond 32 only when a categorical slot has more values.
     """
-    label_index, category_index = _tree_indexers(examples, max_categories)
-    indexed = category_index.transform(label_index.transform(keyed_split(examples, "line_no", seed, train_share)))
+    split = keyed_split(examples, "line_no", seed, train_share)
+    if fit_on == "all":
+        label_index, category_index = _tree_indexers(examples, max_categories)
+    elif fit_on == "train":
+        train_rows = split.where(F.col("split") == "train")
+        label_index = fit_label_index(train_rows, "label", "indexed_label", handle_invalid="keep")
+        category_index = fit_category_index(
+            train_rows, "vector", "indexed_vector", max_categories, handle_invalid="keep"
+        )
+    else:
+        raise ValueError("fit_on must be 'all' or 'train'")
+    indexed = category_index.transform(label_index.transform(split))
     widest = max([len(v) for v in category_index.categoryMaps.values()] or [0])
     tree = decision_tree("indexed_vector", "indexed_label", seed, max_depth=max_depth, max_bins=max(32, widest))
     model = tree.fit(indexed.where(F.col("split") == "train"))

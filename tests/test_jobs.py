@@ -123,3 +123,14 @@ def test_forest_feature_importances_sum_to_one(spark, sf001):
     assert [r.feature for r in sorted(rows, key=lambda r: r.slot)] == SEVERITY_FEATURES
     assert all(r.runs == 2 and r.min <= r.mean_importance <= r.max for r in rows)
     assert sum(r.mean_importance for r in rows) == pytest.approx(1.0)
+
+
+def test_tree_indexers_fitted_on_training_rows_only(spark, sf001):
+    examples = J.load_connection_examples(spark, sf001)
+    run = J.fit_tree_job(examples, 42, fit_on="train")
+    test = run.scored.where("split = 'test'")
+    acc = test.agg(F.avg((F.col("prediction") == F.col("indexed_label")).cast("double"))).first()[0]
+    default = {r.split: r.accuracy for r in J.connection_tree_job(spark, sf001).collect()}
+    assert acc > 0.9 and abs(acc - default["test"]) < 0.05
+    with pytest.raises(ValueError):
+        J.fit_tree_job(examples, 42, fit_on="test")
