@@ -522,7 +522,11 @@ def severity_training_table(raw: DataFrame) -> DataFrame:
     postal code to integer (dropping rows without one); side as frequency
     rank over the surviving rows; night flags; severity class.
     """
-    raw = spread_small_input(raw)
+    used = [
+        "start_time", "airport_code", "distance_mi", "zipcode", "wind_direction", "weather_condition",
+        "side", "severity", *WEATHER_MEASURES, *KEPT_ROAD_FLAGS, *TWILIGHT_COLUMNS,
+    ]
+    raw = spread_small_input(raw.select(*used))
     ts = parse_wallclock("start_time")
     checked = F.when(
         ts.isNull(), F.raise_error(F.concat(F.lit("unparseable start_time: "), F.col("start_time")))

@@ -101,7 +101,7 @@ def connection_examples(lines: DataFrame) -> DataFrame:
     A small input held in few partitions is spread first, so parsing and each
     pass of a fit run on every core.
     """
-    parsed = parse_connection_lines(spread_small_input(lines))
+    parsed = parse_connection_lines(spread_small_input(lines.select("line_no", "line")))
     return with_vector(parsed, "features", "vector").persist(StorageLevel.MEMORY_AND_DISK)
 
 

@@ -78,12 +78,19 @@ def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> Data
 
     A small input stored as one file (one row group) is read by a single task,
     which then also runs every row-level step and, for a cached training
-    table, every pass of a fit.  Such an input is repartitioned round-robin
-    to the default parallelism.  An input that already has enough partitions,
-    as any large table does, is returned unchanged, so no shuffle is added at
-    scale.
+    table, every pass of a fit.  Such an input is hash-partitioned on a row
+    id to the default parallelism: the id is a function of the input
+    partition and row position, so a retried task sends every row to the same
+    place, and unlike round-robin no sort of the rows is needed for that.  An
+    input that already has enough partitions, as any large table does, is
+    returned unchanged, so no shuffle is added at scale.  A spread input is
+    persisted (it is small by construction), so expensive row filters run
+    after the spread and later passes reuse it; callers prune columns first.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        spread = df.repartition(target, F.monotonically_increasing_id())
+        # Persisting keeps later filters from being pushed back into the
+        # single scan task, and lets several passes share one copy.
+        return spread.persist(StorageLevel.MEMORY_AND_DISK)
     return df
