@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
+from tabforge.functions.numeric import nan_to_null
+
 
 def _q(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -137,24 +139,26 @@ def measure_quantiles(
     probabilities: Sequence[float],
     accuracy: int = 10_000,
 ) -> DataFrame:
-    """``(measure, p, n, value)`` from Greenwald-Khanna sketches, one per measure, in one pass.
+    """``(measure, p, n, value)`` from Greenwald-Khanna sketches, all measures in one pass.
 
     Values that are null or NaN are left out; ``n`` is exact.  The rank error
-    of each value is at most ``n / accuracy``.
+    of each value is at most ``n / accuracy``.  A measure without any present
+    value gives no rows.
     """
-    entries = F.array(
-        *[F.struct(F.lit(m).alias("measure"), _q(m).cast("double").alias("v")) for m in measures]
-    )
-    long = df.select(F.inline(entries)).where(F.col("v").isNotNull() & ~F.isnan("v"))
     probs = F.array(*[F.lit(float(p)) for p in probabilities])
-    sketches = long.groupBy("measure").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", probs, accuracy).alias("values"),
+    aggs = []
+    for i, m in enumerate(measures):
+        x = nan_to_null(_q(m).cast("double"))
+        aggs += [F.count(x).alias(f"_n{i}"), F.percentile_approx(x, probs, accuracy).alias(f"_v{i}")]
+    entries = F.array(
+        *[
+            F.struct(F.lit(m).alias("measure"), F.col(f"_n{i}").alias("n"), F.col(f"_v{i}").alias("vals"))
+            for i, m in enumerate(measures)
+        ]
     )
-    return sketches.select(
-        "measure",
-        F.inline(F.arrays_zip(probs.alias("p"), F.col("values").alias("value"))),
-        "n",
+    per_measure = df.agg(*aggs).select(F.inline(entries)).where(F.col("n") > 0)
+    return per_measure.select(
+        "measure", "n", F.inline(F.arrays_zip(probs.alias("p"), F.col("vals").alias("value")))
     ).select("measure", "p", "n", "value")
 
 

@@ -263,16 +263,20 @@ def _severity_stats(n: str = "n") -> list[Column]:
 
 
 def severity_by_weather_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Severity counts and shares among accidents under each weather flag."""
+    """Severity counts and shares among accidents under each weather flag.
+
+    One aggregation per severity level counts all seven flags at once (no
+    row is repeated per flag); the small result is then unpivoted.
+    """
     df = read_accidents(spark, tables_dir).where(F.col("severity").isNotNull())
+    flags = list(WEATHER_KEYWORDS.items())
+    per_severity = df.groupBy("severity").agg(
+        *[F.count_if(keyword_flag("weather_condition", words) == 1.0).alias(f"_f{i}") for i, (_, words) in enumerate(flags)]
+    )
     entries = F.array(
-        *[
-            F.struct(F.lit(flag).alias("flag"), keyword_flag("weather_condition", words).alias("on"))
-            for flag, words in WEATHER_KEYWORDS.items()
-        ]
+        *[F.struct(F.lit(flag).alias("flag"), F.col(f"_f{i}").alias("n")) for i, (flag, _) in enumerate(flags)]
     )
-    long = df.select("severity", F.inline(entries)).where(F.col("on") == 1.0)
-    counts = long.groupBy("flag", "severity").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_severity.select("severity", F.inline(entries)).where(F.col("n") > 0)
     w = Window.partitionBy("flag")
     return counts.select(
         "flag",
@@ -339,13 +343,32 @@ def top_airports_by_accidents(spark: SparkSession, tables_dir: str, k: int = 20)
 
 
 def night_vs_day_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Severity by day and by night under each of the four twilight definitions."""
+    """Severity by day and by night under each of the four twilight definitions.
+
+    All eight (definition, night) groups are summed in one global
+    aggregation (no row is repeated per definition), then unpivoted.
+    """
     df = read_accidents(spark, tables_dir).where(F.col("severity").isNotNull())
-    entries = F.array(
-        *[F.struct(F.lit(c).alias("definition"), night_flag(c).alias("night")) for c in TWILIGHT_COLUMNS]
-    )
-    long = df.select("severity", F.inline(entries))
-    return long.groupBy("definition", "night").agg(*_severity_stats())
+    aggs, entries = [], []
+    for i, c in enumerate(TWILIGHT_COLUMNS):
+        for night in (0, 1):
+            hit = night_flag(c) == night
+            key = f"{i}_{night}"
+            aggs += [
+                F.count_if(hit).alias(f"_n{key}"),
+                F.sum(F.when(hit, F.col("severity"))).alias(f"_s{key}"),
+                F.count_if(hit & (F.col("severity") == 4)).alias(f"_w{key}"),
+            ]
+            entries.append(
+                F.struct(
+                    F.lit(c).alias("definition"),
+                    F.lit(night).alias("night"),
+                    F.col(f"_n{key}").alias("n"),
+                    (F.col(f"_s{key}") / F.col(f"_n{key}")).alias("mean_severity"),
+                    (F.col(f"_w{key}") / F.col(f"_n{key}")).alias("severe_share"),
+                )
+            )
+    return df.agg(*aggs).select(F.inline(F.array(*entries))).where(F.col("n") > 0)
 
 
 def road_feature_severity_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
