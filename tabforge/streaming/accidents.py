@@ -21,7 +21,6 @@ from tabforge.session import scratch_path
 from tabforge.streaming.common import (
     BATCH_COLUMN,
     insert_new_keys,
-    latest_per_key,
     read_batches,
     read_table_stream,
     run_until_caught_up,
@@ -48,8 +47,8 @@ def upsert_accidents(
             rejects,
             batch_id,
         )
-        clean = tagged.where(F.col("_reason").isNull()).select(*clean_accident_columns(batch.select(*columns)))
-        insert_new_keys(clean, target, batch_id, ["id"])
+        valid = tagged.where(F.col("_reason").isNull()).select(*columns).distinct()
+        insert_new_keys(valid.select(*clean_accident_columns(batch.select(*columns))), target, batch_id, ["id"])
 
     run_until_caught_up(stream, checkpoint, handler=handle)
 
@@ -71,41 +70,50 @@ def accident_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_distinct_counts(stream: DataFrame, table: str, checkpoint: str) -> None:
     """Running distinct-id counts per state and start hour, late rows included.
 
-    Ids are de-duplicated in streaming state without a watermark, so a copy
-    delivered any time later is still recognised and nothing is dropped.
-    Updated counts of each micro-batch are written to the batch's folder.
+    Each micro-batch collapses repeated deliveries with a hash aggregation
+    (copies of a hot id merge on the map side), keeps only ids not seen in
+    earlier batches (``table/ids``, a table on shared storage, matched with a
+    broadcast semi-join) and writes the counts those new ids add to
+    ``table/counts``.  No id is ever dropped for lateness, no state lives in
+    executor memory, and a replayed batch rewrites only its own folders.
     """
     ts = parse_wallclock("start_time")
-    rows = (
-        stream.select("id", "state", F.date_trunc("hour", ts).alias("window_start"))
-        .where(F.col("state").isNotNull() & F.col("window_start").isNotNull())
-        .dropDuplicates(["id"])
-    )
-    counts = rows.groupBy("state", "window_start").agg(F.count(F.lit(1)).alias("n"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id)
+        rows = (
+            batch.select("id", "state", F.date_trunc("hour", ts).cast("timestamp_ntz").alias("window_start"))
+            .where(F.col("state").isNotNull() & F.col("window_start").isNotNull())
+            .distinct()
+        )
+        fresh = insert_new_keys(rows, os.path.join(table, "ids"), batch_id, ["id"])
+        added = fresh.groupBy("state", "window_start").agg(F.count(F.lit(1)).alias("n"))
+        write_batch(added, os.path.join(table, "counts"), batch_id)
+
+    run_until_caught_up(stream, checkpoint, handler=handle)
 
-    run_until_caught_up(counts, checkpoint, handler=handle, output_mode="update")
+
+def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Current counts of an hourly-counts table: the per-batch additions summed."""
+    counts = read_batches(spark, os.path.join(table, "counts"))
+    return counts.groupBy("state", "window_start").agg(F.sum("n").cast("bigint").alias("n"))
 
 
 def accident_stream_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct accidents per state and hour over the accident stream, once caught up."""
     source = read_table_stream(spark, tables_dir, "accidents")
     work = scratch_path(spark, "accident-hourly")
-    table = os.path.join(work, "counts")
+    table = os.path.join(work, "hourly")
     hourly_distinct_counts(source, table, os.path.join(work, "checkpoint"))
-    latest = latest_per_key(read_batches(spark, table), ["state", "window_start"])
-    return latest.select("state", F.col("window_start").cast("timestamp_ntz"), F.col("n").cast("bigint"))
+    return read_hourly_counts(spark, table).select("state", "window_start", "n")
 
 
-def stream_features(stream: DataFrame) -> DataFrame:
-    """Row-level severity features of each distinct id; whole-table encodings are left out."""
+def feature_columns(df: DataFrame) -> DataFrame:
+    """Row-level severity features of accident rows; whole-table encodings are left out."""
     ts = parse_wallclock("start_time")
-    df = stream.dropDuplicates(["id"]).withColumn("ts", ts).withColumns(calendar_columns("ts"))
-    df = df.withColumns({k: v for k, v in wind_columns().items() if k != "wind"})
-    df = df.withColumns(weather_columns()).withColumns(twilight_columns())
-    return df.select(
+    out = df.withColumn("ts", ts).withColumns(calendar_columns("ts"))
+    out = out.withColumns({k: v for k, v in wind_columns().items() if k != "wind"})
+    out = out.withColumns(weather_columns()).withColumns(twilight_columns())
+    return out.select(
         "id",
         *CALENDAR_COLUMNS,
         *WIND_FLAGS,
@@ -116,14 +124,23 @@ def stream_features(stream: DataFrame) -> DataFrame:
     )
 
 
+def append_features(stream: DataFrame, table: str, checkpoint: str) -> None:
+    """Append the features of each newly seen id to ``table`` as batches arrive.
+
+    Repeated deliveries collapse within a batch (map-side) and ids already
+    stored by earlier batches are skipped, so every id appears once.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        insert_new_keys(feature_columns(batch).distinct(), table, batch_id, ["id"])
+
+    run_until_caught_up(stream, checkpoint, handler=handle)
+
+
 def accident_stream_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Severity features appended to an output table as accidents arrive, once caught up."""
     source = read_table_stream(spark, tables_dir, "accidents")
     work = scratch_path(spark, "accident-features")
     out = os.path.join(work, "features")
-    run_until_caught_up(
-        stream_features(source),
-        os.path.join(work, "checkpoint"),
-        sink_path=out,
-    )
-    return spark.read.parquet(out)
+    append_features(source, out, os.path.join(work, "checkpoint"))
+    return read_batches(spark, out).drop(BATCH_COLUMN)

@@ -69,13 +69,14 @@ def earlier_batches(spark: SparkSession, table: str, batch_id: int, schema) -> D
 
 def insert_new_keys(
     batch: DataFrame, table: str, batch_id: int, keys: Sequence[str]
-) -> None:
+) -> DataFrame:
     """Merge a micro-batch into ``table`` by ``keys``: rows whose key is already stored are skipped.
 
     The batch is de-duplicated on the keys first.  Its keys (a size-checked
     lookup, broadcast when small) are matched against the stored keys with a
     semi-join, so the stored table is only scanned, never shuffled; the batch
     then drops the keys found.  Replays and repeated deliveries are harmless.
+    Returns the rows this batch added, read back from the table.
     """
     spark = batch.sparkSession
     keys = list(keys)
@@ -91,6 +92,7 @@ def insert_new_keys(
         fresh = batch.join(seen, on=keys, how="left_anti")
     write_batch(fresh, table, batch_id)
     batch.unpersist()
+    return spark.read.schema(fresh.schema).parquet(batch_folder(table, batch_id))
 
 
 def read_batches(spark: SparkSession, table: str) -> DataFrame:
@@ -98,12 +100,6 @@ def read_batches(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.option("basePath", table).parquet(table)
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For update-mode outputs: keep each key's row from the latest batch."""
-    w = Window.partitionBy(*keys).orderBy(F.desc(BATCH_COLUMN))
-    return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", BATCH_COLUMN)
-
-
 def run_until_caught_up(
     stream: DataFrame,
     checkpoint: str,

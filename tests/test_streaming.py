@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 from tabforge.plans.accidents import accident_ingest
 from tabforge.plans.connections import connection_lines_parse
 from tabforge.sources.run_reports import parse_run_reports
-from tabforge.streaming.accidents import hourly_distinct_counts, stream_features, upsert_accidents
+from tabforge.streaming.accidents import (
+    append_features,
+    hourly_distinct_counts,
+    read_hourly_counts,
+    upsert_accidents,
+)
 from tabforge.streaming.common import (
     BATCH_COLUMN,
     insert_new_keys,
-    latest_per_key,
     read_batches,
     read_table_stream,
-    run_until_caught_up,
 )
 from tabforge.streaming.connections import count_classes
 from tabforge.streaming.reports import load_reports
@@ -82,8 +85,8 @@ def test_hourly_counts_and_features_survive_restart(spark):
     for chunk in (files[:1], files[1:]):
         _deliver(staging, chunk, tables_dir, "accidents")
         hourly_distinct_counts(read_table_stream(spark, tables_dir, "accidents", 1), counts, ckpt)
-        run_until_caught_up(stream_features(read_table_stream(spark, tables_dir, "accidents", 1)), fckpt, sink_path=feats)
-    got = latest_per_key(read_batches(spark, counts), ["state", "window_start"])
+        append_features(read_table_stream(spark, tables_dir, "accidents", 1), feats, fckpt)
+    got = read_hourly_counts(spark, counts)
     raw = spark.read.parquet(os.path.join(tables("odd"), "accidents.parquet"))
     from tabforge.functions import parse_wallclock
 
@@ -94,7 +97,7 @@ def test_hourly_counts_and_features_survive_restart(spark):
         .agg(F.count_distinct("id").alias("n"))
     )
     assert _rows(got, ["state", "window_start", "n"]) == _rows(want, ["state", "w", "n"])
-    features = spark.read.parquet(feats)
+    features = read_batches(spark, feats).drop(BATCH_COLUMN)
     assert features.count() == features.select("id").distinct().count() == raw.select("id").distinct().count()
 
 
