@@ -94,7 +94,6 @@ SEVERITY_FEATURES = [
     *WIND_FLAGS,
     *WEATHER_KEYWORDS.keys(),
 ]
-SEVERITY_LABEL = "severity"
 
 # Connection lines: 41 numeric slots, then the class; this class is the negative label.
 CONNECTION_FEATURES = 41
