@@ -6,6 +6,7 @@
     python -m tabforge.cli logistic-job LINES OUT [--seed N]
     python -m tabforge.cli forest-job PREPARED_CSV OUT [--seed N] [--mode indexed|scaled|pca|scaled_pca]
 
+Outputs that already exist are an error unless ``--overwrite`` is given.
 RAW is the raw accident table (Parquet, or CSV with a header when it ends in
 ``.csv``); LINES is the connection-line table (Parquet with line_no,
 source_file, line) or a folder of text files.  Classifier jobs write a text
@@ -55,10 +56,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_labeled_text(spark, path)
 
 
-def run_tree(spark: SparkSession, lines_path: str, out: str, seed: int) -> None:
+def run_tree(spark: SparkSession, lines_path: str, out: str, seed: int, mode: str = "errorifexists") -> None:
     start = time.perf_counter()
     lines = read_lines(spark, lines_path)
-    connection_line_errors(lines).write.mode("overwrite").parquet(os.path.join(out, "rejects"))
+    connection_line_errors(lines).write.mode(mode).parquet(os.path.join(out, "rejects"))
     run = J.fit_tree_job(J.connection_examples(lines), seed)
     wide = {r.split: r for r in J.tree_split_metrics(run).collect()}
     elapsed = J.elapsed_ms(start)
@@ -73,15 +74,16 @@ def run_tree(spark: SparkSession, lines_path: str, out: str, seed: int) -> None:
             f"Time taken(ms): {elapsed}",
         ],
         os.path.join(out, "report"),
+        mode,
     )
     long = J.long_metrics(J.tree_split_metrics(run), J.TREE_JOB, seed, ["n_rows", "accuracy", "error"])
     append_metrics(long, os.path.join(out, "metrics"))
 
 
-def run_logistic(spark: SparkSession, lines_path: str, out: str, seed: int) -> None:
+def run_logistic(spark: SparkSession, lines_path: str, out: str, seed: int, mode: str = "errorifexists") -> None:
     start = time.perf_counter()
     lines = read_lines(spark, lines_path)
-    connection_line_errors(lines).write.mode("overwrite").parquet(os.path.join(out, "rejects"))
+    connection_line_errors(lines).write.mode(mode).parquet(os.path.join(out, "rejects"))
     run = J.fit_logistic_job(J.connection_examples(lines), seed)
     metrics = J.logistic_metrics(run)
     values = {r.metric: r.value for r in metrics.collect()}
@@ -102,18 +104,21 @@ def run_logistic(spark: SparkSession, lines_path: str, out: str, seed: int) -> N
             f"Time taken(ms): {elapsed}",
         ],
         os.path.join(out, "report"),
+        mode,
     )
     history = list(run.model.summary.objectiveHistory)
     spark.createDataFrame([(i, float(v)) for i, v in enumerate(history)], "iteration int, loss double").write.mode(
-        "overwrite"
+        mode
     ).parquet(os.path.join(out, "objective_history"))
     append_metrics(metrics.withColumn("split", F.lit("all")), os.path.join(out, "metrics"))
 
 
-def run_forest(spark: SparkSession, csv_path: str, out: str, seed: int, mode: str) -> None:
+def run_forest(
+    spark: SparkSession, csv_path: str, out: str, seed: int, features: str, mode: str = "errorifexists"
+) -> None:
     start = time.perf_counter()
     data = J.forest_input(J.read_severity_csv(spark, csv_path))
-    run = J.fit_forest_job(data, seed, mode)
+    run = J.fit_forest_job(data, seed, features)
     long = J.forest_metrics(run)
     m = {(r.split, r.metric): r.value for r in long.collect()}
     elapsed = J.elapsed_ms(start)
@@ -132,6 +137,7 @@ def run_forest(spark: SparkSession, csv_path: str, out: str, seed: int, mode: st
             f"Time taken(ms): {elapsed}",
         ],
         os.path.join(out, "report"),
+        mode,
     )
     append_metrics(long, os.path.join(out, "metrics"))
 
@@ -143,27 +149,30 @@ def main(argv: Sequence[str] | None = None) -> None:
         p = sub.add_parser(name)
         p.add_argument("raw")
         p.add_argument("out")
+        p.add_argument("--overwrite", action="store_true", help="replace outputs that already exist")
     for name in ("tree-job", "logistic-job", "forest-job"):
         p = sub.add_parser(name)
         p.add_argument("input")
         p.add_argument("out")
         p.add_argument("--seed", type=int, default=DEFAULT_SEED)
+        p.add_argument("--overwrite", action="store_true", help="replace outputs that already exist")
         if name == "forest-job":
             p.add_argument("--mode", default="indexed", choices=list(J.FOREST_MODES))
     args = parser.parse_args(argv)
+    mode = "overwrite" if args.overwrite else "errorifexists"
     spark = _session()
     if args.command == "prepare-accidents":
-        write_headerless_csv(A.severity_training_table(read_raw_accidents(spark, args.raw)), args.out)
+        write_headerless_csv(A.severity_training_table(read_raw_accidents(spark, args.raw)), args.out, mode)
     elif args.command == "ingest-accidents":
         raw = read_raw_accidents(spark, args.raw)
-        A.accident_rejects(raw).write.mode("overwrite").parquet(os.path.join(args.out, "rejects"))
-        A.write_clean_accidents(A.clean_accidents(raw), os.path.join(args.out, "clean"))
+        A.accident_rejects(raw).write.mode(mode).parquet(os.path.join(args.out, "rejects"))
+        A.write_clean_accidents(A.clean_accidents(raw), os.path.join(args.out, "clean"), mode)
     elif args.command == "tree-job":
-        run_tree(spark, args.input, args.out, args.seed)
+        run_tree(spark, args.input, args.out, args.seed, mode)
     elif args.command == "logistic-job":
-        run_logistic(spark, args.input, args.out, args.seed)
+        run_logistic(spark, args.input, args.out, args.seed, mode)
     else:
-        run_forest(spark, args.input, args.out, args.seed, args.mode)
+        run_forest(spark, args.input, args.out, args.seed, args.mode, mode)
 
 
 if __name__ == "__main__":

@@ -523,14 +523,14 @@ def accident_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_accidents(read_accidents(spark, tables_dir))
 
 
-def write_clean_accidents(clean: DataFrame, path: str) -> None:
-    """Write the clean table partitioned by start year; a rerun replaces it wholesale."""
-    (
-        clean.withColumn("start_year", F.year("start_time"))
-        .write.mode("overwrite")
-        .partitionBy("start_year")
-        .parquet(path)
-    )
+def write_clean_accidents(clean: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write the clean table partitioned by start year.
+
+    With ``mode="overwrite"`` a rerun replaces the table wholesale, so the
+    same input always leaves the same table; by default an existing table is
+    an error rather than being removed.
+    """
+    clean.withColumn("start_year", F.year("start_time")).write.mode(mode).partitionBy("start_year").parquet(path)
 
 
 # ---------------------------------------------------------------- severity training table

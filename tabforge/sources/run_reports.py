@@ -167,10 +167,13 @@ def parse_run_reports(reports: DataFrame) -> DataFrame:
     )
 
 
-def write_run_report(spark: SparkSession, lines: list[str], folder: str) -> None:
-    """Write one run report: a single text file of ``Name = value`` / ``Name: value`` lines."""
+def write_run_report(spark: SparkSession, lines: list[str], folder: str, mode: str = "errorifexists") -> None:
+    """Write one run report: a single text file of ``Name = value`` / ``Name: value`` lines.
+
+    An existing report folder is an error unless ``mode="overwrite"`` is asked for.
+    """
     body = spark.createDataFrame([("\n".join(lines),)], "value string")
-    body.coalesce(1).write.mode("overwrite").text(folder)
+    body.coalesce(1).write.mode(mode).text(folder)
 
 
 def append_metrics(metrics: DataFrame, folder: str) -> None:

@@ -55,7 +55,12 @@ def batch_folder(table: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows into the table's folder for that batch (replacing a replay)."""
+    """Write one micro-batch's rows into the table's folder for that batch.
+
+    Only a replay of the same batch finds the folder present; it was written
+    by this stream for this batch id, and is replaced so the replay leaves
+    the table as a single run of the batch would.
+    """
     df.write.mode("overwrite").parquet(batch_folder(table, batch_id))
 
 

@@ -52,12 +52,13 @@ def connection_stream_class_counts(spark: SparkSession, tables_dir: str) -> Data
 
 
 def save_scoring_model(spark: SparkSession, tables_dir: str, folder: str, seed: int = DEFAULT_SEED) -> None:
-    """Fit the logistic job on the whole table as a batch and save its model and tuned cut-off."""
+    """Fit the logistic job on the whole table as a batch and save its model and tuned cut-off.
+
+    ``folder`` must not exist yet; nothing already there is replaced.
+    """
     run = logistic_run(spark, tables_dir, seed)
-    run.model.write().overwrite().save(os.path.join(folder, "model"))
-    spark.createDataFrame([(run.threshold,)], "best_threshold double").write.mode("overwrite").parquet(
-        os.path.join(folder, "threshold")
-    )
+    run.model.write().save(os.path.join(folder, "model"))
+    spark.createDataFrame([(run.threshold,)], "best_threshold double").write.parquet(os.path.join(folder, "threshold"))
 
 
 def score_stream(stream: DataFrame, model_folder: str, scores: str, errors: str, checkpoint: str) -> None:

@@ -41,3 +41,13 @@ def test_tree_logistic_and_forest_commands(spark):
     forest = _report(spark, os.path.join(out, "rf", "report"), "results/rf_run/part-00000")
     assert forest[("test", "weighted_recall")] == pytest.approx(forest[("test", "accuracy")])
     assert forest[("train", "weighted_recall")] == pytest.approx(forest[("train", "accuracy")])
+
+
+def test_existing_outputs_are_kept_unless_overwrite_is_asked(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="tabforge-cli-"), "prep")
+    raw = os.path.join(tables("sf0.001"), "accidents.parquet")
+    main(["prepare-accidents", raw, out])
+    with pytest.raises(Exception):
+        main(["prepare-accidents", raw, out])
+    main(["prepare-accidents", raw, out, "--overwrite"])
+    assert glob.glob(os.path.join(out, "*.csv"))
