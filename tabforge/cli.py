@@ -34,7 +34,7 @@ from tabforge.sources.run_reports import append_metrics, write_run_report
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("tabforge").getOrCreate()
+    return SparkSession.builder.appName("tabforge").config("spark.ui.enabled", "false").getOrCreate()
 
 
 def read_raw_accidents(spark: SparkSession, path: str) -> DataFrame:
