@@ -5,13 +5,30 @@
     python -m tabforge.cli tree-job LINES OUT [--seed N]
     python -m tabforge.cli logistic-job LINES OUT [--seed N]
     python -m tabforge.cli forest-job PREPARED_CSV OUT [--seed N] [--mode indexed|scaled|pca|scaled_pca]
+    python -m tabforge.cli repeat-tree-job LINES OUT [--seeds 1,2,...]
+    python -m tabforge.cli repeat-logistic-job LINES OUT [--seeds 1,2,...]
+    python -m tabforge.cli repeat-forest-job PREPARED_CSV OUT [--seeds 1,2,...]
+    python -m tabforge.cli save-scoring-model LINES MODEL [--seed N]
+    python -m tabforge.cli stream-upsert-accidents SOURCE OUT
+    python -m tabforge.cli stream-hourly-counts SOURCE OUT
+    python -m tabforge.cli stream-features SOURCE OUT
+    python -m tabforge.cli stream-class-counts SOURCE OUT
+    python -m tabforge.cli stream-scoring SOURCE MODEL OUT
+    python -m tabforge.cli stream-report-load SOURCE OUT
 
 Outputs that already exist are an error unless ``--overwrite`` is given.
 RAW is the raw accident table (Parquet, or CSV with a header when it ends in
 ``.csv``); LINES is the connection-line table (Parquet with line_no,
 source_file, line) or a folder of text files.  Classifier jobs write a text
 run report under ``OUT/report``, append their metrics to ``OUT/metrics`` and
-set aside unparseable input under ``OUT/rejects``.
+set aside unparseable input under ``OUT/rejects``.  Repeat jobs append every
+run's rows (with its seed) to ``OUT/metrics`` and write ``OUT/summary``.
+
+Stream commands read Parquet files arriving in SOURCE, keep their progress in
+``OUT/checkpoint`` and process what is there, then stop; run them again (or
+on a schedule) to pick up new files without repeating old ones.  MODEL is a
+folder written by ``save-scoring-model`` (a saved logistic model and its
+tuned cut-off).
 """
 
 from __future__ import annotations
@@ -26,11 +43,17 @@ from pyspark.sql import functions as F
 
 from tabforge.plans import accidents as A
 from tabforge.plans import jobs as J
-from tabforge.presets import DEFAULT_SEED
+from tabforge.operators.summary import summarize_runs
+from tabforge.presets import DEFAULT_SEED, REPEAT_SEEDS
+from tabforge.session import materialize
 from tabforge.sources.accidents import ACCIDENT_SCHEMA, read_accident_csv
 from tabforge.sources.connection_lines import connection_line_errors, read_labeled_text
 from tabforge.sources.csv import write_headerless_csv
 from tabforge.sources.run_reports import append_metrics, write_run_report
+from tabforge.streaming import accidents as SA
+from tabforge.streaming import connections as SC
+from tabforge.streaming import reports as SR
+from tabforge.streaming.common import read_folder_stream
 
 
 def _session() -> SparkSession:
@@ -142,6 +165,44 @@ def run_forest(
     append_metrics(long, os.path.join(out, "metrics"))
 
 
+def run_repeated(spark: SparkSession, kind: str, path: str, out: str, seeds: Sequence[int], mode: str) -> None:
+    """Run one job over several seeds on one parsed input; keep every run and a summary."""
+    if kind == "tree":
+        runs = J.repeated_tree_metrics(J.connection_examples(read_lines(spark, path)), seeds)
+        by = ["job", "split", "metric"]
+    elif kind == "logistic":
+        runs = J.repeated_logistic_metrics(J.connection_examples(read_lines(spark, path)), seeds)
+        runs = runs.withColumn("split", F.lit("all"))
+        by = ["job", "metric"]
+    else:
+        runs = J.repeated_forest_metrics(J.forest_input(J.read_severity_csv(spark, path)), seeds)
+        by = ["job", "split", "metric"]
+    runs = materialize(runs)
+    append_metrics(runs, os.path.join(out, "metrics"))
+    summarize_runs(runs, by).write.mode(mode).parquet(os.path.join(out, "summary"))
+
+
+def run_stream(spark: SparkSession, kind: str, source: str, out: str, model: str | None = None) -> None:
+    """Process every file now in ``source`` with one of the streaming jobs, resumable from ``out``."""
+    stream = read_folder_stream(spark, source)
+    checkpoint = os.path.join(out, "checkpoint")
+    if kind == "upsert-accidents":
+        SA.upsert_accidents(stream, os.path.join(out, "clean"), os.path.join(out, "rejects"), checkpoint)
+    elif kind == "hourly-counts":
+        SA.hourly_distinct_counts(stream, os.path.join(out, "hourly"), checkpoint)
+    elif kind == "features":
+        SA.append_features(stream, os.path.join(out, "features"), checkpoint)
+    elif kind == "class-counts":
+        SC.count_classes(stream, os.path.join(out, "counts"), os.path.join(out, "errors"), checkpoint)
+    elif kind == "scoring":
+        SC.score_stream(stream, model, os.path.join(out, "scores"), os.path.join(out, "errors"), checkpoint)
+    else:
+        SR.load_reports(stream, os.path.join(out, "metrics"), checkpoint)
+
+
+STREAMS = ("upsert-accidents", "hourly-counts", "features", "class-counts", "scoring", "report-load")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tabforge")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -158,8 +219,24 @@ def main(argv: Sequence[str] | None = None) -> None:
         p.add_argument("--overwrite", action="store_true", help="replace outputs that already exist")
         if name == "forest-job":
             p.add_argument("--mode", default="indexed", choices=list(J.FOREST_MODES))
+    for name in ("repeat-tree-job", "repeat-logistic-job", "repeat-forest-job"):
+        p = sub.add_parser(name)
+        p.add_argument("input")
+        p.add_argument("out")
+        p.add_argument("--seeds", default=",".join(str(s) for s in REPEAT_SEEDS))
+        p.add_argument("--overwrite", action="store_true", help="replace outputs that already exist")
+    p = sub.add_parser("save-scoring-model")
+    p.add_argument("input")
+    p.add_argument("model")
+    p.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    for name in STREAMS:
+        p = sub.add_parser(f"stream-{name}")
+        p.add_argument("source")
+        if name == "scoring":
+            p.add_argument("model")
+        p.add_argument("out")
     args = parser.parse_args(argv)
-    mode = "overwrite" if args.overwrite else "errorifexists"
+    mode = "overwrite" if getattr(args, "overwrite", False) else "errorifexists"
     spark = _session()
     if args.command == "prepare-accidents":
         write_headerless_csv(A.severity_training_table(read_raw_accidents(spark, args.raw)), args.out, mode)
@@ -171,8 +248,16 @@ def main(argv: Sequence[str] | None = None) -> None:
         run_tree(spark, args.input, args.out, args.seed, mode)
     elif args.command == "logistic-job":
         run_logistic(spark, args.input, args.out, args.seed, mode)
-    else:
+    elif args.command == "forest-job":
         run_forest(spark, args.input, args.out, args.seed, args.mode, mode)
+    elif args.command == "save-scoring-model":
+        SC.save_run(J.fit_logistic_job(J.connection_examples(read_lines(spark, args.input)), args.seed), args.model)
+    elif args.command.startswith("repeat-"):
+        seeds = [int(x) for x in args.seeds.split(",") if x.strip()]
+        kind = args.command[len("repeat-"):-len("-job")]
+        run_repeated(spark, kind, args.input, args.out, seeds, mode)
+    else:
+        run_stream(spark, args.command[len("stream-"):], args.source, args.out, getattr(args, "model", None))
 
 
 if __name__ == "__main__":

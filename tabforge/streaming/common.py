@@ -50,6 +50,14 @@ def read_table_stream(
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
+def read_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files arriving in ``folder`` as a stream; the schema is taken from the files present."""
+    reader = spark.readStream.schema(spark.read.parquet(folder).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
+
+
 def batch_folder(table: str, batch_id: int) -> str:
     return os.path.join(table, f"{BATCH_COLUMN}={batch_id}")
 

@@ -51,14 +51,19 @@ def connection_stream_class_counts(spark: SparkSession, tables_dir: str) -> Data
     return read_batches(spark, counts).groupBy("cls", "valid").agg(F.sum("n").cast("bigint").alias("n"))
 
 
+def save_run(run, folder: str) -> None:
+    """Save a fitted logistic run's model and tuned cut-off under ``folder`` (which must not exist)."""
+    spark = run.scored.sparkSession
+    run.model.write().save(os.path.join(folder, "model"))
+    spark.createDataFrame([(run.threshold,)], "best_threshold double").write.parquet(os.path.join(folder, "threshold"))
+
+
 def save_scoring_model(spark: SparkSession, tables_dir: str, folder: str, seed: int = DEFAULT_SEED) -> None:
     """Fit the logistic job on the whole table as a batch and save its model and tuned cut-off.
 
     ``folder`` must not exist yet; nothing already there is replaced.
     """
-    run = logistic_run(spark, tables_dir, seed)
-    run.model.write().save(os.path.join(folder, "model"))
-    spark.createDataFrame([(run.threshold,)], "best_threshold double").write.parquet(os.path.join(folder, "threshold"))
+    save_run(logistic_run(spark, tables_dir, seed), folder)
 
 
 def score_stream(stream: DataFrame, model_folder: str, scores: str, errors: str, checkpoint: str) -> None:

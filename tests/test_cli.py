@@ -51,3 +51,25 @@ def test_existing_outputs_are_kept_unless_overwrite_is_asked(spark):
         main(["prepare-accidents", raw, out])
     main(["prepare-accidents", raw, out, "--overwrite"])
     assert glob.glob(os.path.join(out, "*.csv"))
+
+
+def test_repeat_and_stream_commands(spark):
+    out = tempfile.mkdtemp(prefix="tabforge-cli-")
+    lines = os.path.join(tables("sf0.001"), "connection_lines.parquet")
+    main(["repeat-tree-job", lines, os.path.join(out, "rep"), "--seeds", "1,2"])
+    runs = spark.read.parquet(os.path.join(out, "rep", "metrics"))
+    assert sorted(r.seed for r in runs.select("seed").distinct().collect()) == [1, 2]
+    summary = {(r.split, r.metric): r for r in spark.read.parquet(os.path.join(out, "rep", "summary")).collect()}
+    assert summary[("test", "accuracy")].runs == 2
+
+    source = os.path.join(out, "incoming")
+    spark.read.parquet(lines).repartition(2).write.parquet(source)
+    main(["save-scoring-model", lines, os.path.join(out, "model")])
+    main(["stream-scoring", source, os.path.join(out, "model"), os.path.join(out, "scored")])
+    main(["stream-class-counts", source, os.path.join(out, "counts")])
+    main(["stream-class-counts", source, os.path.join(out, "counts")])
+    scored = spark.read.parquet(os.path.join(out, "scored", "scores"))
+    counts = spark.read.parquet(os.path.join(out, "counts", "counts"))
+    total = spark.read.parquet(lines).count()
+    assert counts.groupBy().sum("n").first()[0] == total
+    assert scored.count() == scored.select("line_no").distinct().count() > 0
