@@ -67,3 +67,20 @@ def test_plans_run_no_python_per_row(spark, query):
     plan = query(spark, tables("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in plan, node
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_year_filter_and_column_pruning_reach_the_scan(spark):
+    plan = _plan(A.accidents_of_year(spark, tables("sf0.001"), 2019))
+    assert "StringStartsWith(start_time,2019-)" in plan
+    narrow = _plan(A.severity_by_state_year(spark, tables("sf0.001")))
+    schema = narrow[narrow.index("ReadSchema: struct<") + len("ReadSchema: struct<") :].split(">")[0]
+    assert sorted(f.split(":")[0] for f in schema.split(",")) == ["severity", "start_time", "state"]
+
+
+def test_lookup_joins_broadcast_after_size_check(spark):
+    plan = _plan(A.group_mean_imputation(spark, tables("sf0.001")))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
