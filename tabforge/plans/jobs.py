@@ -87,10 +87,17 @@ def connection_examples(lines: DataFrame) -> DataFrame:
     """Valid lines with a feature vector, persisted for the several passes of a fit.
 
     A small input held in few partitions is spread first, so parsing and each
-    pass of a fit run on every core.
+    pass of a fit run on every core; once the examples are cached, the spread
+    copy of the lines is released.
     """
-    parsed = parse_connection_lines(spread_small_input(lines.select("line_no", "line")))
-    return with_vector(parsed, "features", "vector").persist(StorageLevel.MEMORY_AND_DISK)
+    narrow = lines.select("line_no", "line")
+    source = spread_small_input(narrow)
+    examples = with_vector(parse_connection_lines(source), "features", "vector")
+    examples = examples.persist(StorageLevel.MEMORY_AND_DISK)
+    if source.is_cached:
+        examples.count()
+        source.unpersist()
+    return examples
 
 
 @functools.lru_cache(maxsize=8)

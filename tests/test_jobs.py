@@ -16,6 +16,19 @@ def _by(rows, *keys):
     return {tuple(r[k] for k in keys): r for r in rows}
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_binary_jobs_on_each_scale(spark, scale):
+    from tests.conftest import tables
+
+    folder = tables(scale)
+    tree = {r.split: r for r in J.connection_tree_job(spark, folder).collect()}
+    logistic = {r.metric: r.value for r in J.connection_logistic_job(spark, folder).collect()}
+    assert tree["train"].n_rows == logistic["train_rows"] and tree["test"].n_rows == logistic["test_rows"]
+    valid = C.connection_lines_parse(spark, folder).count()
+    assert tree["train"].n_rows + tree["test"].n_rows == valid
+    assert 0.5 < tree["test"].accuracy <= 1.0 and 0.5 < logistic["train_auc"] <= 1.0
+
+
 def test_tree_job_beats_majority_and_is_repeatable(spark, sf001):
     first = _by(J.connection_tree_job(spark, sf001).collect(), "split")
     again = _by(J.connection_tree_job(spark, sf001).collect(), "split")
