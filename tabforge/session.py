@@ -52,6 +52,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def persisted_count(df: DataFrame) -> tuple[DataFrame, int]:
+    """Persist ``df`` and count it, for a size check before choosing a plan."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return df, df.count()
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

@@ -26,3 +26,16 @@ def test_spread_only_touches_inputs_with_few_partitions(spark):
     assert sorted(r.id for r in spread.collect()) == list(range(1000))
     many = spark.range(0, 1000, numPartitions=8)
     assert spread_small_input(many, min_partitions=4) is many
+
+
+def test_dedupe_copies_same_rows_on_both_paths(spark, monkeypatch):
+    import tabforge.plans.accidents as A
+
+    rows = spark.createDataFrame(
+        [("a", 1.0), ("a", 1.0), ("b", None), ("b", None), ("c", float("nan")), ("c", float("nan")), ("d", 2.0)],
+        "id string, x double",
+    )
+    small = sorted(tuple(map(str, r)) for r in A.dedupe_copies(rows).collect())
+    monkeypatch.setattr(A, "BROADCAST_MAX_ROWS", 0)
+    large = sorted(tuple(map(str, r)) for r in A.dedupe_copies(rows).collect())
+    assert small == large == [("a", "1.0"), ("b", "None"), ("c", "nan"), ("d", "2.0")]
