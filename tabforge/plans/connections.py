@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabforge.operators.features import as_array, categorical_slots, fit_scaler, with_vector
+from tabforge.operators.profile import rows_with_repeated_keys
 from tabforge.operators.split import keyed_split
 from tabforge.presets import CONNECTION_FEATURES, DEFAULT_SEED, TRAIN_SHARE, TREE_MAX_CATEGORIES
 from tabforge.sources.connection_lines import (
@@ -120,21 +121,31 @@ def connection_feature_summary(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def connection_repeat_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid line texts captured more than once: copies and the first line number."""
+    """Valid line texts captured more than once: copies and the first line number.
+
+    Only a hash of each line is shuffled to find candidate repeats; full
+    texts are grouped just for those.
+    """
     lines = read_connection_lines(spark, tables_dir)
     valid = parse_connection_lines(lines, keep=("line_no", "line"))
     return (
-        valid.groupBy("line")
+        rows_with_repeated_keys(valid, ["line"])
+        .groupBy("line")
         .agg(F.count(F.lit(1)).alias("copies"), F.min("line_no").alias("first_line_no"))
         .where(F.col("copies") > 1)
     )
 
 
 def connection_label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feature vectors seen with both labels; they bound any classifier's accuracy."""
+    """Feature vectors seen with both labels; they bound any classifier's accuracy.
+
+    A conflict needs at least two lines, so only vectors whose hash repeats
+    are grouped exactly.
+    """
     parsed = valid_connections(spark, tables_dir)
     return (
-        parsed.groupBy("features")
+        rows_with_repeated_keys(parsed, ["features"])
+        .groupBy("features")
         .agg(
             F.count_if(F.col("label") == 0.0).alias("n_normal"),
             F.count_if(F.col("label") == 1.0).alias("n_other"),

@@ -39,3 +39,29 @@ def test_dedupe_copies_same_rows_on_both_paths(spark, monkeypatch):
     monkeypatch.setattr(A, "BROADCAST_MAX_ROWS", 0)
     large = sorted(tuple(map(str, r)) for r in A.dedupe_copies(rows).collect())
     assert small == large == [("a", "1.0"), ("b", "None"), ("c", "nan"), ("d", "2.0")]
+
+
+def test_label_conflicts_found_across_number_spellings(spark, tmp_path):
+    from tabforge.operators.profile import rows_with_repeated_keys
+    from tabforge.plans.connections import connection_label_conflicts, connection_repeat_records
+
+    ones = ",".join(["1"] * 40)
+    lines = [
+        f"{ones},0,normal",
+        f"{ones},-0,flood",
+        f"{ones.replace('1', '1.00', 1)},0,sweep",
+        f"{ones},5,normal",
+        f"{ones},5,normal",
+        f"{ones},7,probe",
+    ]
+    table = tmp_path / "connection_lines.parquet"
+    spark.createDataFrame(
+        [(i, "capture.csv", line) for i, line in enumerate(lines)], "line_no long, source_file string, line string"
+    ).coalesce(1).write.parquet(str(table))
+    conflicts = connection_label_conflicts(spark, str(tmp_path)).collect()
+    assert len(conflicts) == 1 and (conflicts[0].n_normal, conflicts[0].n_other) == (1, 2)
+    repeats = connection_repeat_records(spark, str(tmp_path)).collect()
+    assert [(r.copies, r.first_line_no) for r in repeats] == [(2, 3)]
+    df = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "k int, v string")
+    assert sorted(r.k for r in rows_with_repeated_keys(df, ["v"]).collect()) == [1, 2]
+    assert sorted(r.k for r in rows_with_repeated_keys(df, ["v"], max_broadcast_rows=0).collect()) == [1, 2, 3]
