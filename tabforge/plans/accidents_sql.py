@@ -432,3 +432,24 @@ SELECT state, CAST(isoyear(ts) AS INTEGER) AS week_year, CAST(weekofyear(ts) AS
   avg(severity) AS mean_severity, avg(CASE WHEN severity = 4 THEN 1.0 ELSE 0.0 END) AS severe_share
 FROM t WHERE state IS NOT NULL AND ts IS NOT NULL AND severity IS NOT NULL GROUP BY 1, 2, 3
 """
+
+ACCIDENT_REJECTS_SQL = f"""
+WITH r AS (
+  SELECT *,
+    CASE WHEN {_ts('start_time')} IS NULL THEN 'bad_start_time'
+         WHEN {_ts('end_time')} IS NULL THEN 'bad_end_time'
+         WHEN severity IS NULL OR NOT (severity BETWEEN 1 AND 4) THEN 'bad_severity' END AS reason
+  FROM accidents
+)
+SELECT id, reason, {", ".join(n for n, _ in ACCIDENT_COLUMNS if n != "id")} FROM r WHERE reason IS NOT NULL
+"""
+
+PREPARED_CSV_ROUNDTRIP_SQL = f"""
+WITH prep AS ({ACCIDENT_SEVERITY_PREP_SQL})
+SELECT [{", ".join(f'CAST("{c}" AS DOUBLE)' for c in [
+    "distance_mi", "zipcode", *WEATHER_MEASURES, *KEPT_ROAD_FLAGS, *TWILIGHT_COLUMNS, "side",
+    "Year", "Month", "Weekday", "Day", "Hour", "North", "East", "South", "West", "Variable", "Calm",
+    "Clear", "Cloudy", "Raining", "Heavy_Rain", "Snowing", "Heavy_Snow", "Fog",
+])}] AS features, severity AS cls
+FROM prep
+"""

@@ -118,3 +118,12 @@ SELECT NULL, false, count(*) FROM checked
 WHERE NOT (line <> '' AND width = 42 AND (first_bad IS NULL OR first_bad = 0) AND f[42] <> '')
 HAVING count(*) > 0
 """
+
+CONNECTION_LINE_COUNTS_SQL = f"""
+WITH {_PARTS}
+SELECT count(*) FILTER (WHERE line <> '' AND width = 42 AND (first_bad IS NULL OR first_bad = 0) AND f[42] <> '')
+         AS valid_lines,
+       count(*) FILTER (WHERE NOT (line <> '' AND width = 42 AND (first_bad IS NULL OR first_bad = 0) AND f[42] <> ''))
+         AS invalid_lines
+FROM checked
+"""

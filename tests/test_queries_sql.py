@@ -11,6 +11,7 @@ from tabforge.plans import accidents as A
 from tabforge.plans import accidents_sql as AS
 from tabforge.plans import connections as C
 from tabforge.plans import connections_sql as CS
+from tabforge.plans import jobs as J
 from tabforge.plans import reports as R
 from tabforge.plans import reports_sql as RS
 from tabforge.streaming import accidents as SA
@@ -52,6 +53,9 @@ CASES = [
     (A.accident_weekly_severity_trend, AS.ACCIDENT_WEEKLY_SEVERITY_TREND_SQL),
     (A.accident_ingest, AS.ACCIDENT_INGEST_SQL),
     (A.accident_severity_prep, AS.ACCIDENT_SEVERITY_PREP_SQL),
+    (A.accident_rejects_query, AS.ACCIDENT_REJECTS_SQL),
+    (J.prepared_csv_roundtrip, AS.PREPARED_CSV_ROUNDTRIP_SQL),
+    (C.connection_line_counts, CS.CONNECTION_LINE_COUNTS_SQL),
     (C.connection_lines_parse, CS.CONNECTION_LINES_PARSE_SQL),
     (C.connection_line_errors, CS.CONNECTION_LINE_ERRORS_SQL),
     (C.connection_label_index, CS.CONNECTION_LABEL_INDEX_SQL),
