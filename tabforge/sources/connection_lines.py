@@ -9,7 +9,7 @@ lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabforge.functions.labels import binary_label
@@ -34,15 +34,35 @@ def read_connection_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "connection_lines")
 
 
+def number_rows(df: DataFrame, out: str = "line_no") -> DataFrame:
+    """Add consecutive numbers from 0 in read order (partition, then position), without Python.
+
+    Each row's position inside its partition comes from
+    ``monotonically_increasing_id`` (partition index in the upper bits); a
+    small table of per-partition counts gives each partition's offset, joined
+    back by broadcast (one row per partition).  The numbers are stable for
+    the same input files.
+    """
+    tagged = df.withColumns(
+        {"_part": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}
+    ).withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33))
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = tagged.join(F.broadcast(offsets), on="_part", how="inner")
+    return numbered.withColumn(out, (F.col("_offset") + F.col("_pos")).cast("long")).drop(
+        "_part", "_mid", "_pos", "_offset"
+    )
+
+
 def read_labeled_text(spark: SparkSession, path: str) -> DataFrame:
     """Read headerless text files as ``(line_no, source_file, line)`` rows, one per line.
 
-    Lines are numbered by position over the files in read order (partition,
-    then place in the partition), which is stable for the same files.
+    Lines are numbered consecutively over the files in read order, which is
+    stable for the same files.
     """
     text = spark.read.text(path).select(F.input_file_name().alias("source_file"), F.col("value").alias("line"))
-    numbered = text.rdd.zipWithIndex().map(lambda pair: (pair[1], pair[0][0], pair[0][1]))
-    return spark.createDataFrame(numbered, "line_no long, source_file string, line string")
+    return number_rows(text).select("line_no", "source_file", "line")
 
 
 def labeled_text_scan(

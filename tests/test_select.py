@@ -60,3 +60,16 @@ def test_csv_with_header_null_markers(spark):
     rows = read_csv_with_header(spark, folder, schema=None).orderBy("id").collect()
     assert [r.name for r in rows] == ["a, quoted", None, None]
     assert rows[0].value == 2.5 and rows[1].value is None
+
+
+def test_text_lines_numbered_consecutively(spark, tmp_path):
+    from tabforge.sources.connection_lines import number_rows, read_labeled_text
+
+    for i in range(3):
+        (tmp_path / f"part-{i}.txt").write_text("".join(f"{i}-{j}\n" for j in range(5 + i)), encoding="utf-8")
+    rows = read_labeled_text(spark, str(tmp_path)).collect()
+    assert sorted(r.line_no for r in rows) == list(range(18))
+    again = {r.line: r.line_no for r in read_labeled_text(spark, str(tmp_path)).collect()}
+    assert again == {r.line: r.line_no for r in rows}
+    spread = number_rows(spark.range(0, 100, numPartitions=7))
+    assert sorted(r.line_no for r in spread.collect()) == list(range(100))
