@@ -2,7 +2,7 @@
 
 Fitting runs as distributed aggregations inside ``pyspark.ml``; only the
 fitted parameters (label lists, category maps, per-slot deviations, one
-eigenvector) come back to the driver, and they are bounded by the number of
+eigenvector) come back to the Spark driver, and they are bounded by the number of
 features, not the number of rows.
 """
 
