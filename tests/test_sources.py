@@ -103,3 +103,33 @@ def test_headerless_csv_round_trip_and_failures(spark):
         with pytest.raises(Exception):
             read_labeled_csv(spark, bad, ["a", "z", "b"]).collect()
     assert F is not None
+
+
+def test_run_report_validation_finds_each_problem(spark):
+    from tabforge.plans.reports import report_problems
+
+    good_tree = (
+        "Seed used: 1\nTest Accuracy = 0.9\nTest Error = 0.1\nTrain Accuracy = 0.8\nTrain Error = 0.2\n"
+        "Time taken(ms): 10\n"
+    )
+    # Report bodies below are made up for the test.
+    bodies = [
+        (1, "results/dt_a/part-00000", good_tree),
+        (2, "results/dt_b/part-00000", good_tree),
+        (3, "results/zz_c/part-00000", "Test Accuracy = 0.9\nTest Error = 0.1\n"),
+        (4, "results/lr_d/part-00000", "Seed used: x\nTest Accuracy = 1.5\nTest Error = 0.5\nArea Under ROC: 0.9\n"),
+        (5, "results/rf_e/part-00000", good_tree.replace("Seed used: 1", "Seed used: 5") + "Recall = 0.8\n"),
+    ]
+    df = spark.createDataFrame([(i, p, None, b) for i, p, b in bodies],
+                               "report_id long, path string, written_at timestamp, body string")
+    found = {(r.report_id, r.problem, r.detail) for r in report_problems(df).collect()}
+    assert (2, "repeated_body", None) in found and not any(r[0] == 1 for r in found)
+    assert (3, "unknown_job", None) in found and (3, "no_seed", None) in found
+    assert (3, "missing_metric", "Train Accuracy") in found
+    assert not any(r[0] == 3 and r[2] in ("Intercept", "Test Recall") for r in found)
+    assert (4, "no_seed", None) in found and (4, "out_of_range", "Test Accuracy") in found
+    assert (4, "error_mismatch", "test") in found
+    assert {(4, "missing_metric", n) for n in ("Coefficients", "Intercept", "Time taken(ms)")} <= found
+    assert (4, "missing_metric", "Area Under ROC") not in found
+    assert {(5, "missing_metric", n) for n in ("Test Recall", "Test Precision", "Train Precision")} <= found
+    assert (5, "missing_metric", "Recall") not in found
