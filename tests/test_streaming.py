@@ -122,3 +122,14 @@ def test_class_counts_and_report_load_resume(spark):
     reports = spark.read.parquet(os.path.join(tables("odd"), "run_reports.parquet"))
     cols = ["report_id", "split", "metric", "value"]
     assert _rows(loaded, cols) == _rows(parse_run_reports(reports), cols)
+
+
+def test_stream_scoring_equals_batch_scores(spark):
+    from tabforge.plans.jobs import logistic_scores
+    from tabforge.streaming.connections import connection_stream_scoring
+
+    folder = tables("sf0.01")
+    streamed = {r.line_no: (r.probability, r.anomaly) for r in connection_stream_scoring(spark, folder).collect()}
+    batch = {r.line_no: (r.probability, r.prediction_tuned == 1.0) for r in logistic_scores(spark, folder).collect()}
+    assert streamed.keys() == batch.keys()
+    assert all(abs(streamed[k][0] - batch[k][0]) < 1e-12 and streamed[k][1] == batch[k][1] for k in batch)
