@@ -76,6 +76,13 @@ def test_logistic_job_curves_and_scores_agree(spark, sf001):
     assert tree_rows == {"train": metrics["train_rows"], "test": metrics["test_rows"]}
     coefs = J.logistic_coefficients(spark, sf001).collect()
     assert len(coefs) == 42 and coefs[0].term == "intercept"
+    constant = {
+        i for i, r in enumerate(
+            C.connection_feature_summary(spark, sf001).groupBy("slot").agg(F.min("min"), F.max("max")).orderBy("slot").collect()
+        ) if r[1] == r[2]
+    }
+    assert all(coefs[i + 1].value == 0.0 for i in constant)
+    assert sum(not r.nonzero for r in coefs[1:]) >= 20
     assert sum(r.nonzero for r in coefs[1:]) == metrics["nonzero_coefficients"]
     assert coefs[0].value == pytest.approx(metrics["intercept"])
     history = [r.loss for r in J.logistic_objective_history(spark, sf001).orderBy("iteration").collect()]
