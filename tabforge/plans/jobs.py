@@ -481,18 +481,46 @@ class ForestRun:
 
 
 def fit_forest_job(data: ForestInput, seed: int = DEFAULT_SEED, mode: str = "indexed",
-                   train_share: float = TRAIN_SHARE) -> ForestRun:
+                   train_share: float = TRAIN_SHARE, fit_on: str = "all") -> ForestRun:
     """Fit the severity forest on the training split of one feature mode and score all rows.
 
     The split is drawn on the persisted base table before any feature column
-    is added, so every mode sees the same assignment for a seed.
+    is added, so every mode sees the same assignment for a seed.  With
+    ``fit_on="all"`` the label index and feature transforms are those fitted
+    on all rows; ``fit_on="train"`` refits them on the training rows only
+    (labels or categories unseen there get an extra index).
     """
-    split = data.with_features(seeded_split(data.base, seed, train_share), mode)
-    forest = random_forest(mode, "indexed_label", seed, max_bins=32)
+    split = seeded_split(data.base, seed, train_share)
+    if fit_on == "all":
+        split = data.with_features(split, mode)
+        label = "indexed_label"
+    elif fit_on == "train":
+        split, label = _fit_on_training_rows(split, mode)
+    else:
+        raise ValueError("fit_on must be 'all' or 'train'")
+    forest = random_forest(mode, label, seed, max_bins=32)
     model = forest.fit(split.where(F.col("split") == "train"))
     return ForestRun(seed=seed, mode=mode, model=model, scored=model.transform(split))
 
 
+def _fit_on_training_rows(split: DataFrame, mode: str) -> tuple[DataFrame, str]:
+    train = split.where(F.col("split") == "train")
+    labels = fit_label_index(train, "class_code", "train_label", handle_invalid="keep")
+    out = labels.transform(split)
+    if mode == "indexed":
+        model = fit_category_index(train, "vector", "indexed", FOREST_MAX_CATEGORIES, handle_invalid="keep")
+    elif mode == "scaled":
+        model = fit_scaler(train, "vector", "scaled")
+    elif mode == "pca":
+        model = fit_pca(train, "vector", "pca", k=1)
+    else:
+        scaler = fit_scaler(train, "vector", "scaled")
+        out = scaler.transform(out)
+        model = fit_pca(scaler.transform(train), "scaled", "scaled_pca", k=1)
+    out = model.transform(out.drop("indexed_label").withColumnRenamed("train_label", "indexed_label"))
+    return out, "indexed_label"
+
+
 def forest_class_table(run: ForestRun) -> DataFrame:
     """Per split and indexed true class: support, predictions, recall, precision and split metrics."""
     return class_metrics(confusion_counts(run.scored, "indexed_label", "prediction"))

@@ -154,3 +154,13 @@ def test_tree_indexers_fitted_on_training_rows_only(spark, sf001):
     assert acc > 0.9 and abs(acc - default["test"]) < 0.05
     with pytest.raises(ValueError):
         J.fit_tree_job(examples, 42, fit_on="test")
+
+
+def test_forest_fitted_on_training_rows_only(spark, sf001):
+    data = J.load_forest_input(spark, sf001)
+    run = J.fit_forest_job(data, 42, "indexed", fit_on="train")
+    m = {(r.split, r.metric): r.value for r in J.forest_metrics(run).collect()}
+    default = {(r.split, r.metric): r.value for r in J.accident_forest_job(spark, sf001).collect()}
+    assert m[("test", "n_rows")] == default[("test", "n_rows")]
+    assert m[("test", "weighted_recall")] == pytest.approx(m[("test", "accuracy")])
+    assert abs(m[("test", "accuracy")] - default[("test", "accuracy")]) < 0.05
