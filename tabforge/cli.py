@@ -112,12 +112,14 @@ def run_logistic(spark: SparkSession, lines_path: str, out: str, seed: int, mode
     values = {r.metric: r.value for r in metrics.collect()}
     coef = run.model.coefficients.toArray()
     nz = [i for i, v in enumerate(coef) if v != 0.0]
+    coef_indices = ",".join(str(i) for i in nz)
+    coef_values = ",".join(repr(float(coef[i])) for i in nz)
     elapsed = J.elapsed_ms(start)
     write_run_report(
         spark,
         [
             f"Seed used: {seed}",
-            f"Coefficients: ({len(coef)},[{','.join(str(i) for i in nz)}],[{','.join(repr(float(coef[i])) for i in nz)}])",
+            f"Coefficients: ({len(coef)},[{coef_indices}],[{coef_values}])",
             f"Intercept: {values['intercept']}",
             f"Area Under ROC: {values['train_auc']}",
             f"Train Accuracy = {values['train_accuracy']}",

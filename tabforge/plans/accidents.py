@@ -271,7 +271,10 @@ def severity_by_weather_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = read_accidents(spark, tables_dir).where(F.col("severity").isNotNull())
     flags = list(WEATHER_KEYWORDS.items())
     per_severity = df.groupBy("severity").agg(
-        *[F.count_if(keyword_flag("weather_condition", words) == 1.0).alias(f"_f{i}") for i, (_, words) in enumerate(flags)]
+        *[
+            F.count_if(keyword_flag("weather_condition", words) == 1.0).alias(f"_f{i}")
+            for i, (_, words) in enumerate(flags)
+        ]
     )
     entries = F.array(
         *[F.struct(F.lit(flag).alias("flag"), F.col(f"_f{i}").alias("n")) for i, (flag, _) in enumerate(flags)]

@@ -175,7 +175,12 @@ def tree_split_metrics(run: TreeRun) -> DataFrame:
     """``(job, seed, split, n_rows, accuracy, error)`` of a tree run."""
     conf = confusion_counts(run.scored, "indexed_label", "prediction")
     return accuracy_by(conf).select(
-        F.lit(TREE_JOB).alias("job"), F.lit(run.seed).cast("bigint").alias("seed"), "split", "n_rows", "accuracy", "error"
+        F.lit(TREE_JOB).alias("job"),
+        F.lit(run.seed).cast("bigint").alias("seed"),
+        "split",
+        "n_rows",
+        "accuracy",
+        "error",
     )
 
 

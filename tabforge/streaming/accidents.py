@@ -43,7 +43,9 @@ def upsert_accidents(
         reason = accident_validity(batch)
         tagged = batch.withColumn("_reason", reason)
         write_batch(
-            tagged.where(F.col("_reason").isNotNull()).select("id", F.col("_reason").alias("reason"), *[c for c in columns if c != "id"]),
+            tagged.where(F.col("_reason").isNotNull()).select(
+                "id", F.col("_reason").alias("reason"), *[c for c in columns if c != "id"]
+            ),
             rejects,
             batch_id,
         )
