@@ -560,6 +560,23 @@ def forest_class_metrics(spark: SparkSession, tables_dir: str, seed: int = DEFAU
     )
 
 
+def forest_confusion_matrix(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """True against predicted severity class code of the forest, per split, with row counts.
+
+    Codes are those of the class names (Moderate 1.0, Major 2.0, anything
+    else 3.0), decoded from the forest's frequency-ordered label index.
+    """
+    run = _forest_run(spark, tables_dir, seed, "indexed")
+    codes = F.array(*[F.lit(float(x)) for x in load_forest_input(spark, tables_dir).labels])
+
+    def decode(column: str):
+        return F.element_at(codes, F.col(column).cast("int") + 1)
+
+    return run.scored.groupBy(
+        "split", decode("indexed_label").alias("label"), decode("prediction").alias("predicted")
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+
 def forest_model_structure(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every node of every tree of the forest, with the importance of the node's split slot."""
     run = _forest_run(spark, tables_dir, seed, "indexed")

@@ -164,3 +164,14 @@ def test_forest_fitted_on_training_rows_only(spark, sf001):
     assert m[("test", "n_rows")] == default[("test", "n_rows")]
     assert m[("test", "weighted_recall")] == pytest.approx(m[("test", "accuracy")])
     assert abs(m[("test", "accuracy")] - default[("test", "accuracy")]) < 0.05
+
+
+def test_forest_confusion_matrix_agrees_with_metrics(spark, sf001):
+    conf = J.forest_confusion_matrix(spark, sf001).collect()
+    m = {(r.split, r.metric): r.value for r in J.accident_forest_job(spark, sf001).collect()}
+    for split in ("train", "test"):
+        rows = [r for r in conf if r.split == split]
+        total = sum(r.n for r in rows)
+        assert total == m[(split, "n_rows")]
+        assert sum(r.n for r in rows if r.label == r.predicted) / total == pytest.approx(m[(split, "accuracy")])
+        assert {r.label for r in rows} <= {1.0, 2.0, 3.0}
