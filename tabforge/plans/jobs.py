@@ -245,6 +245,15 @@ def decision_tree_model_structure(spark: SparkSession, tables_dir: str, seed: in
     ).orderBy("node")
 
 
+def tree_feature_importances(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Importance of each of the 41 connection slots in the tree job's model; they sum to 1."""
+    run = _tree_run(spark, tables_dir, seed)
+    values = run.model.featureImportances.toArray()
+    return spark.createDataFrame(
+        [(i, f"f{i}", float(v)) for i, v in enumerate(values)], "slot int, feature string, importance double"
+    )
+
+
 # ---------------------------------------------------------------- logistic regression
 
 

@@ -175,3 +175,11 @@ def test_forest_confusion_matrix_agrees_with_metrics(spark, sf001):
         assert total == m[(split, "n_rows")]
         assert sum(r.n for r in rows if r.label == r.predicted) / total == pytest.approx(m[(split, "accuracy")])
         assert {r.label for r in rows} <= {1.0, 2.0, 3.0}
+
+
+def test_tree_feature_importances_sum_to_one(spark, sf001):
+    rows = J.tree_feature_importances(spark, sf001).orderBy("slot").collect()
+    assert [r.slot for r in rows] == list(range(41))
+    assert sum(r.importance for r in rows) == pytest.approx(1.0)
+    used = {r.slot for r in J.decision_tree_model_structure(spark, sf001).collect() if r.slot is not None}
+    assert {r.slot for r in rows if r.importance > 0} <= used
