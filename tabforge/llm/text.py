@@ -19,7 +19,7 @@ import xxhash
 # Words, once A-Z is lower-cased: runs of digits, a-z and characters beyond ASCII.
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Bytes of text that one step of a task works on.
-STEP_BYTES = 16_000_000
+STEP_BYTES = 5_000_000
 
 _WORD = re.compile(WORD_PATTERN)
 _LOWER = {i: i + 32 for i in range(65, 91)}
