@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.llm.components import connected_components
+from tabforge.llm.line_dedup import add, holds, merge_filters
 from tabforge.llm.merging import merged_arrays
 from tabforge.llm.text import encode_texts, expand, hash_words, steps, texts_of
 from tabforge.session import join_lookup, materialize
@@ -40,6 +41,11 @@ IDF_SHARE = 0.25
 # one in 100,000 such pairs differs in more than this.
 MAX_UNLIKE_MARKS = 18
 
+# In buckets of more texts than this, a bound rules pairs out before they are formed.
+CROWDED = 64
+# Bytes of the filter of shingles that crowded buckets hold twice.
+SEEN_BYTES = 1 << 23
+
 _ELEMENT_BITS = 44
 _BLOCK = 1 << 15
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -167,7 +173,7 @@ def _similar(by_slot) -> Callable:
     """Keeps the pairs of texts whose weighted Jaccard similarity is high enough."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in steps(batches, "text_a", 8_000_000):
+        for batch in steps(batches, "text_a", 2_500_000):
             both = pa.chunked_array([batch.column(2), batch.column(3)]).dictionary_encode().combine_chunks()
             if isinstance(both, pa.ChunkedArray):
                 both = both.chunk(0)
@@ -197,6 +203,36 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, by_slot: np.ndarray) -> Dat
     )
 
 
+def shared_weights(texts: DataFrame, by_slot: np.ndarray) -> DataFrame:
+    """``(node, total, held)``: the weight of each text, and of its shingles that another of these texts may hold.
+
+    Two texts have no more in common than the smaller ``held``.  In a large
+    group of loosely edited copies this proves most of them to be far from all others.
+    """
+
+    def build(batches):
+        seen = np.zeros((2, SEEN_BYTES), np.uint8)
+        for batch in steps(batches):
+            hashes, counts = np.unique(shingle_counts(texts_of(batch))[0] * _MIX, return_counts=True)
+            add(seen[1], hashes[(counts > 1) | holds(seen[0], hashes)])
+            add(seen[0], hashes)
+        return seen
+
+    twice = merged_arrays(texts.select("text"), build, merge_filters)[1]
+    shared = texts.sparkSession.sparkContext.broadcast((twice, by_slot))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in steps(batches):
+            shingles, counts, starts = shingle_counts(texts_of(batch))
+            weights = weigh(shingles, counts, shared.value[1]).astype(float)
+            sums = lambda w: np.diff(np.concatenate(([0.0], np.cumsum(w)))[starts])
+            yield pa.RecordBatch.from_pydict(
+                {"node": batch.column(0), "total": sums(weights), "held": sums(weights * holds(shared.value[0], shingles * _MIX))}
+            )
+
+    return texts.select("node", "text").mapInArrow(run, "node binary, total double, held double")
+
+
 def _with_nodes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(row, doc_id, text, node)``: each row as it is beside its text's key, so no column name can clash."""
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -225,11 +261,26 @@ def _classes(rows: DataFrame) -> DataFrame:
     found = connected_components(links)
 
     # Texts of one bucket that no link has joined yet.
-    placed = shared.drop("hub").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    place = lambda members: members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = place(shared.drop("hub"))
     apart = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     rest = materialize(placed.join(apart.select("bucket"), "bucket"))
+    crowded = rest.join(rest.groupBy("bucket").count().where(F.col("count") > CROWDED), "bucket").select("node").distinct()
+    crowd = materialize(join_lookup(rows, crowded, ["node"], "left_semi").dropDuplicates(["node"]))
+    rest = materialize(rest.join(shared_weights(crowd, by_slot), "node", "left"))
+    enough = (1 + MIN_SIMILARITY) * F.least("p.held", "q.held") >= MIN_SIMILARITY * (F.col("p.total") + F.col("q.total")) - 1e-3
+    near = (F.col("p.component") != F.col("q.component")) & alike("p", "q") & (F.isnull("p.held") | F.isnull("q.held") | enough)
+    # The text with the least of its own is the centre of a crowded bucket and joins most of the rest.
+    centre = rest.where("held is not null").groupBy("bucket").agg(F.max_by(F.struct(*rest.columns), F.col("held") / F.col("total")).alias("q"))
+    to_centre = rest.alias("p").join(centre.select("q.*").alias("q"), (F.col("p.bucket") == F.col("q.bucket")) & near)
+    central = materialize(to_centre.select(F.col("p.node").alias("x"), F.col("q.node").alias("y")).select(*pair).distinct())
+    if not central.isEmpty():
+        links = materialize(links.union(similar_pairs(central, rows, by_slot)))
+        pairs = pairs.union(central)
+        found = connected_components(links)
+        rest = materialize(place(rest.drop("component")))
     open_pairs = (
-        rest.alias("p").join(rest.alias("q"), (F.col("p.bucket") == F.col("q.bucket")) & (F.col("p.component") < F.col("q.component")) & alike("p", "q"))
+        rest.alias("p").join(rest.alias("q"), (F.col("p.bucket") == F.col("q.bucket")) & (F.col("p.node") < F.col("q.node")) & near)
         .select(F.col("p.node").alias("x"), F.col("q.node").alias("y")).select(*pair).distinct()
         .join(pairs, ["a", "b"], "left_anti")
     )
@@ -261,7 +312,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Each bucket of a band first links its texts to one of them, another one in
     each band, so a group of n near copies costs n comparisons and not n
     squared.  Only texts that share a bucket and are still apart after that are
-    compared with one another, so no link is lost to the choice of the first text.
+    compared with one another, so no link is lost to the choice of the first text;
+    in crowded buckets only those that can be alike, see :func:`shared_weights`.
     """
     rows = _with_nodes(docs, id_col, text_col)
     known = _classes(rows).select("node", "class_id", "class_rows")
