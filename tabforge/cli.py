@@ -49,7 +49,7 @@ from tabforge.session import materialize
 from tabforge.sources.accidents import ACCIDENT_SCHEMA, read_accident_csv
 from tabforge.sources.connection_lines import connection_line_errors, read_labeled_text
 from tabforge.sources.csv import write_headerless_csv
-from tabforge.sources.run_reports import append_metrics, write_run_report
+from tabforge.sources.run_reports import append_metric_rows, append_metrics, write_run_report
 from tabforge.streaming import accidents as SA
 from tabforge.streaming import connections as SC
 from tabforge.streaming import reports as SR
@@ -99,8 +99,8 @@ def run_tree(spark: SparkSession, lines_path: str, out: str, seed: int, mode: st
         os.path.join(out, "report"),
         mode,
     )
-    long = J.long_metrics(J.tree_split_metrics(run), J.TREE_JOB, seed, ["n_rows", "accuracy", "error"])
-    append_metrics(long, os.path.join(out, "metrics"))
+    values = {(s, m): wide[s][m] for s in wide for m in ("n_rows", "accuracy", "error")}
+    append_metrics(spark, J.TREE_JOB, seed, values, elapsed, os.path.join(out, "metrics"))
 
 
 def run_logistic(spark: SparkSession, lines_path: str, out: str, seed: int, mode: str = "errorifexists") -> None:
@@ -135,7 +135,13 @@ def run_logistic(spark: SparkSession, lines_path: str, out: str, seed: int, mode
     spark.createDataFrame([(i, float(v)) for i, v in enumerate(history)], "iteration int, loss double").write.mode(
         mode
     ).parquet(os.path.join(out, "objective_history"))
-    append_metrics(metrics.withColumn("split", F.lit("all")), os.path.join(out, "metrics"))
+    by_split = {}
+    for name, value in values.items():
+        split, _, metric = name.partition("_")
+        by_split[(split, metric) if split in ("train", "test") else ("all", name)] = value
+    for split in ("train", "test"):
+        by_split[split, "error"] = 1.0 - by_split[split, "accuracy"]
+    append_metrics(spark, J.LOGISTIC_JOB, seed, by_split, elapsed, os.path.join(out, "metrics"))
 
 
 def run_forest(
@@ -144,8 +150,7 @@ def run_forest(
     start = time.perf_counter()
     data = J.forest_input(J.read_severity_csv(spark, csv_path))
     run = J.fit_forest_job(data, seed, features)
-    long = J.forest_metrics(run)
-    m = {(r.split, r.metric): r.value for r in long.collect()}
+    m = {(r.split, r.metric): r.value for r in J.forest_metrics(run).collect()}
     elapsed = J.elapsed_ms(start)
     write_run_report(
         spark,
@@ -164,7 +169,7 @@ def run_forest(
         os.path.join(out, "report"),
         mode,
     )
-    append_metrics(long, os.path.join(out, "metrics"))
+    append_metrics(spark, J.FOREST_JOB, seed, m, elapsed, os.path.join(out, "metrics"))
 
 
 def run_repeated(spark: SparkSession, kind: str, path: str, out: str, seeds: Sequence[int], mode: str) -> None:
@@ -180,7 +185,7 @@ def run_repeated(spark: SparkSession, kind: str, path: str, out: str, seeds: Seq
         runs = J.repeated_forest_metrics(J.forest_input(J.read_severity_csv(spark, path)), seeds)
         by = ["job", "split", "metric"]
     runs = materialize(runs)
-    append_metrics(runs, os.path.join(out, "metrics"))
+    append_metric_rows(runs, os.path.join(out, "metrics"))
     summarize_runs(runs, by).write.mode(mode).parquet(os.path.join(out, "summary"))
 
 

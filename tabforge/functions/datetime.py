@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabforge.presets import MONTH_OFFSETS
 
 # Accepted text: "YYYY-MM-DD HH:MM:SS", optionally a point and 1 to 9 digits.
-WALLCLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
+WALLCLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
 
 
 def parse_wallclock(text: Column | str) -> Column:

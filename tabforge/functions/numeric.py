@@ -16,18 +16,3 @@ def bool_to_double(c: Column | str) -> Column:
     """Boolean to 1.0 / 0.0; null stays null."""
     col = F.col(c) if isinstance(c, str) else c
     return col.cast("double")
-
-
-# Fixed-point type used to sum doubles exactly: 26 integer and 12 fractional digits.
-EXACT_SUM_TYPE = "decimal(38,12)"
-
-
-def exact_mean(c: Column | str) -> Column:
-    """Aggregate: mean of the present (non-null, non-NaN) values, from an exact fixed-point sum.
-
-    A floating-point sum depends on the order in which partitions are merged;
-    the fixed-point sum does not, so the mean is the same however the rows are
-    partitioned.  Values carry up to 12 decimals, which covers measurements.
-    """
-    x = nan_to_null(c)
-    return F.sum(x.cast(EXACT_SUM_TYPE)).cast("double") / F.count(x)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from tabforge.functions.numeric import nan_to_null
-from tabforge.session import BROADCAST_MAX_ROWS, persisted_count
 
 
 def _q(name: str) -> Column:
@@ -171,34 +170,3 @@ def distinct_with_counts(df: DataFrame, column: str, n: str = "n") -> DataFrame:
 def string_columns(df: DataFrame) -> list[str]:
     """Names of the text columns of ``df``, in table order."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-
-
-def rows_with_repeated_keys(
-    df: DataFrame, columns: Sequence[str], max_broadcast_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
-    """Rows whose key (``columns``) may occur more than once, found by shuffling only a hash.
-
-    Each key is reduced to a 64-bit hash (``-0.0`` normalised to ``0.0`` in
-    double arrays, so equal numbers hash alike) and hashes seen more than once
-    are counted with a narrow aggregation.  When that set passes the broadcast
-    size check, only rows with such a hash are kept; a hash collision can only
-    keep extra rows, never drop one, so exact grouping on the result is
-    unchanged.  Beyond the check every row is returned.
-    """
-    parts = []
-    for c in columns:
-        col = _q(c)
-        dtype = dict(df.dtypes)[c]
-        if dtype in ("array<double>", "array<float>"):
-            col = F.transform(col, lambda x: x + F.lit(0.0))
-        elif dtype in ("double", "float"):
-            col = col + F.lit(0.0)
-        parts.append(col)
-    key_hash = F.xxhash64(*parts)
-    repeated = (
-        df.select(key_hash.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    ).select("_h")
-    repeated, n = persisted_count(repeated)
-    if n > max_broadcast_rows:
-        return df
-    return df.withColumn("_h", key_hash).join(F.broadcast(repeated), on="_h", how="left_semi").drop("_h")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,32 +19,19 @@ def keyed_unit_interval(seed: int, key: Column | str) -> Column:
 
 
 def keyed_split(
-    df: DataFrame, key: str, seed: int, train_share: float = 0.7, out: str = "split"
+    df: DataFrame, key: Column | str, seed: int, train_share: float = 0.7, out: str = "split"
 ) -> DataFrame:
     """Add ``split`` = train when the keyed number is below ``train_share``, else test."""
     u = keyed_unit_interval(seed, key)
     return df.withColumn(out, F.when(u < F.lit(train_share), F.lit("train")).otherwise(F.lit("test")))
 
 
-def seeded_split(df: DataFrame, seed: int, train_share: float = 0.7, out: str = "split") -> DataFrame:
-    """Add ``split`` from a seeded uniform draw per row.
-
-    The draw is a function of the seed, the partition and the row's position in
-    it, so it repeats exactly on an input whose partitioning is fixed, such as
-    a checkpointed or freshly read file table.
-    """
-    u = F.rand(seed)
-    return df.withColumn(out, F.when(u < F.lit(train_share), F.lit("train")).otherwise(F.lit("test")))
-
-
-def train_test_split(
-    df: DataFrame, seed: int, train_share: float = 0.7, key: str | None = None, out: str = "split"
+def seeded_split(
+    df: DataFrame, seed: int, columns: Sequence[str], train_share: float = 0.7, out: str = "split"
 ) -> DataFrame:
-    """Add ``split`` (train/test): keyed by ``key`` when given, else a seeded draw per row.
+    """Add ``split`` by a hash of the seed and the row's ``columns``, for tables without a key.
 
-    The keyed form is reproducible under any partitioning and keeps a row's
-    assignment when other rows are added; use it whenever a unique key exists.
+    The same rows fall on the same side under any partitioning, and equal rows
+    always share one.
     """
-    if key is not None:
-        return keyed_split(df, key, seed, train_share, out)
-    return seeded_split(df, seed, train_share, out)
+    return keyed_split(df, F.xxhash64(*columns), seed, train_share, out)

@@ -53,7 +53,7 @@ from tabforge.presets import (
     WIND_FLAGS,
     WIND_RECODE,
 )
-from tabforge.session import BROADCAST_MAX_ROWS, join_lookup, persisted_count, spread_small_input
+from tabforge.session import join_lookup
 from tabforge.sources.accidents import read_accidents
 
 IMPUTATION_KEYS = ["airport_code", "Month"]
@@ -497,31 +497,13 @@ def clean_accident_columns(df: DataFrame) -> list[Column]:
     return out
 
 
-def dedupe_copies(rows: DataFrame, key: str = "id") -> DataFrame:
-    """Remove repeated deliveries: rows equal to another row with the same ``key``.
-
-    Only the key column is shuffled to find keys delivered more than once.
-    When those keys pass the broadcast size check, just their rows are
-    de-duplicated (a hash aggregation that collapses copies on the map side)
-    and every other row passes through without any shuffle; otherwise all
-    rows are de-duplicated the same way.
-    """
-    repeated = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1).select(key)
-    repeated, n = persisted_count(repeated)
-    if n > BROADCAST_MAX_ROWS:
-        return rows.distinct()
-    single = rows.join(F.broadcast(repeated), on=key, how="left_anti")
-    copies = rows.join(F.broadcast(repeated), on=key, how="left_semi").distinct()
-    return single.unionByName(copies)
-
-
 def clean_accidents(raw: DataFrame) -> DataFrame:
     """One clean, typed row per distinct id among valid rows.
 
     Copies of an id are identical rows, so removing repeated whole rows
-    leaves one row per id (``dedupe_copies``); cleaning then runs once per id.
+    leaves one row per id; cleaning then runs once per id.
     """
-    valid = dedupe_copies(raw.where(accident_validity(raw).isNull()))
+    valid = raw.where(accident_validity(raw).isNull()).distinct()
     return valid.select(*clean_accident_columns(raw))
 
 
@@ -568,7 +550,7 @@ def severity_training_table(raw: DataFrame) -> DataFrame:
         "start_time", "airport_code", "distance_mi", "zipcode", "wind_direction", "weather_condition",
         "side", "severity", *WEATHER_MEASURES, *KEPT_ROAD_FLAGS, *TWILIGHT_COLUMNS,
     ]
-    raw = spread_small_input(raw.select(*used))
+    raw = raw.select(*used)
     ts = parse_wallclock("start_time")
     checked = F.when(
         ts.isNull(), F.raise_error(F.concat(F.lit("unparseable start_time: "), F.col("start_time")))

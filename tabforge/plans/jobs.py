@@ -61,7 +61,8 @@ from tabforge.presets import (
     TRAIN_SHARE,
     TREE_MAX_CATEGORIES,
 )
-from tabforge.session import materialize, scratch_path, spread_small_input
+from tabforge.plans.memo import follows_table
+from tabforge.session import materialize, scratch_path
 from tabforge.sources.accidents import read_accidents
 from tabforge.sources.connection_lines import parse_connection_lines, read_connection_lines
 from tabforge.sources.csv import read_labeled_csv, write_headerless_csv
@@ -86,21 +87,14 @@ def long_metrics(wide: DataFrame, job: str, seed: int, metrics: Sequence[str]) -
 def connection_examples(lines: DataFrame) -> DataFrame:
     """Valid lines with a feature vector, persisted for the several passes of a fit.
 
-    A small input held in few partitions is spread first, so parsing and each
-    pass of a fit run on every core; once the examples are cached, the spread
-    copy of the lines is released.
+    The number of tasks follows the input's own splits, so results and plans do
+    not depend on the cores of the cluster.
     """
-    narrow = lines.select("line_no", "line")
-    source = spread_small_input(narrow)
-    examples = with_vector(parse_connection_lines(source), "features", "vector")
-    examples = examples.persist(StorageLevel.MEMORY_AND_DISK)
-    if source.is_cached:
-        examples.count()
-        source.unpersist()
-    return examples
+    examples = with_vector(parse_connection_lines(lines.select("line_no", "line")), "features", "vector")
+    return examples.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-@functools.lru_cache(maxsize=8)
+@follows_table("connection_lines", kept=8)
 def _cached_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return connection_examples(read_connection_lines(spark, tables_dir))
 
@@ -184,7 +178,7 @@ def tree_split_metrics(run: TreeRun) -> DataFrame:
     )
 
 
-@functools.lru_cache(maxsize=16)
+@follows_table("connection_lines", kept=16)
 def _tree_run(spark: SparkSession, tables_dir: str, seed: int) -> TreeRun:
     return fit_tree_job(load_connection_examples(spark, tables_dir), seed)
 
@@ -339,7 +333,7 @@ def logistic_metrics(run: LogisticRun) -> DataFrame:
     )
 
 
-@functools.lru_cache(maxsize=16)
+@follows_table("connection_lines", kept=16)
 def logistic_run(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> LogisticRun:
     """The logistic job fitted on ``tables_dir``; fitted once per session, seed and folder."""
     return fit_logistic_job(load_connection_examples(spark, tables_dir), seed)
@@ -433,13 +427,17 @@ class ForestInput:
 
     def __init__(self, prepared: DataFrame):
         coded = with_vector(prepared, "features", "vector").withColumn("class_code", class_code("cls"))
-        coded = coded.persist(StorageLevel.MEMORY_AND_DISK)
+        self._coded = coded = coded.persist(StorageLevel.MEMORY_AND_DISK)
         label_index = fit_label_index(coded, "class_code", "indexed_label")
         self.labels = list(label_index.labels)
         self.base = label_index.transform(coded)
         self._models: dict[str, object] = {}
         self._lock = threading.Lock()
 
+    def release(self) -> None:
+        """Give the cached examples back."""
+        self._coded.unpersist()
+
     def _model(self, mode: str):
         with self._lock:
             if mode not in self._models:
@@ -476,7 +474,7 @@ def prepared_severity_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_severity_csv(spark, path)
 
 
-@functools.lru_cache(maxsize=4)
+@follows_table("accidents", kept=4)
 def _cached_forest_input(spark: SparkSession, tables_dir: str) -> ForestInput:
     return forest_input(prepared_severity_table(spark, tables_dir))
 
@@ -498,13 +496,13 @@ def fit_forest_job(data: ForestInput, seed: int = DEFAULT_SEED, mode: str = "ind
                    train_share: float = TRAIN_SHARE, fit_on: str = "all") -> ForestRun:
     """Fit the severity forest on the training split of one feature mode and score all rows.
 
-    The split is drawn on the persisted base table before any feature column
-    is added, so every mode sees the same assignment for a seed.  With
+    A row's side follows from the seed and its features and class alone, so every
+    mode and every cluster sees the same assignment, and copies stay together.  With
     ``fit_on="all"`` the label index and feature transforms are those fitted
     on all rows; ``fit_on="train"`` refits them on the training rows only
     (labels or categories unseen there get an extra index).
     """
-    split = seeded_split(data.base, seed, train_share)
+    split = seeded_split(data.base, seed, ["features", "cls"], train_share)
     if fit_on == "all":
         split = data.with_features(split, mode)
         label = "indexed_label"
@@ -548,7 +546,7 @@ def forest_metrics(run: ForestRun) -> DataFrame:
     return long_metrics(split_metrics(forest_class_table(run)), FOREST_JOB, run.seed, FOREST_METRICS)
 
 
-@functools.lru_cache(maxsize=16)
+@follows_table("accidents", kept=16)
 def _forest_run(spark: SparkSession, tables_dir: str, seed: int, mode: str) -> ForestRun:
     return fit_forest_job(load_forest_input(spark, tables_dir), seed, mode)
 

@@ -6,7 +6,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,12 +51,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def persisted_count(df: DataFrame) -> tuple[DataFrame, int]:
-    """Persist ``df`` and count it, for a size check before choosing a plan."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return df, df.count()
-
-
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -67,36 +60,15 @@ def join_lookup(
 ) -> DataFrame:
     """Join a derived lookup table (an aggregate) back onto row-level data.
 
-    The lookup is persisted and counted first.  It is broadcast only when the
+    The lookup is written to the checkpoint folder and counted first; unlike a
+    cached table, that copy is never taken for the lookup of a later state of
+    the same files, and it goes when it is no longer referenced.  It is broadcast only when the
     count is within ``max_broadcast_rows``; otherwise a shuffle join is planned
     and adaptive execution splits any hot key.  The row-level side is never
     shuffled when the lookup is small.
     """
-    lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
+    lookup = materialize(lookup)
     n = lookup.count()
     if n <= max_broadcast_rows:
         return rows.join(F.broadcast(lookup), on=on, how=how)
     return rows.join(lookup, on=on, how=how)
-
-
-def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a table that arrives in fewer partitions than the cluster can run at once.
-
-    A small input stored as one file (one row group) is read by a single task,
-    which then also runs every row-level step and, for a cached training
-    table, every pass of a fit.  Such an input is hash-partitioned on a row
-    id to the default parallelism: the id is a function of the input
-    partition and row position, so a retried task sends every row to the same
-    place, and unlike round-robin no sort of the rows is needed for that.  An
-    input that already has enough partitions, as any large table does, is
-    returned unchanged, so no shuffle is added at scale.  A spread input is
-    persisted (it is small by construction), so expensive row filters run
-    after the spread and later passes reuse it; callers prune columns first.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        spread = df.repartition(target, F.monotonically_increasing_id())
-        # Persisting keeps later filters from being pushed back into the
-        # single scan task, and lets several passes share one copy.
-        return spread.persist(StorageLevel.MEMORY_AND_DISK)
-    return df

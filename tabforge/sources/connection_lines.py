@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.labels import binary_label
 from tabforge.presets import CONNECTION_FEATURES, NORMAL_CLASS
+from tabforge.session import join_lookup
 from tabforge.sources.tables import read_table
 
 # A decimal number: optional sign, digits, optional point and fraction, optional exponent.
@@ -21,7 +22,7 @@ NUMBER_PATTERN = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 
 
 def _valid_line_pattern(n_features: int) -> str:
-    return rf"^({NUMBER_PATTERN},){{{n_features}}}[^,]+$"
+    return rf"^({NUMBER_PATTERN},){{{n_features}}}[^,]+\z"
 
 
 def valid_line(n_features: int = CONNECTION_FEATURES, line: str = "line"):
@@ -34,35 +35,37 @@ def read_connection_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "connection_lines")
 
 
-def number_rows(df: DataFrame, out: str = "line_no") -> DataFrame:
-    """Add consecutive numbers from 0 in read order (partition, then position), without Python.
+def number_lines(df: DataFrame, out: str = "line_no") -> DataFrame:
+    """Add consecutive numbers from 0 over the lines of text files, without Python.
 
-    Each row's position inside its partition comes from
-    ``monotonically_increasing_id`` (partition index in the upper bits); a
-    small table of per-partition counts gives each partition's offset, joined
-    back by broadcast (one row per partition).  The numbers are stable for
-    the same input files.
+    ``df`` holds ``source_file`` and ``block_start``, where the read split of a
+    line begins in its file.  Lines are numbered by file name and place in the
+    file: a small table with one row per split counts the lines before it, and
+    the lines of a split are numbered together.  The numbers do not depend on how
+    the files are split or dealt to tasks.
     """
-    tagged = df.withColumns(
-        {"_part": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}
-    ).withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33))
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = tagged.join(F.broadcast(offsets), on="_part", how="inner")
-    return numbered.withColumn(out, (F.col("_offset") + F.col("_pos")).cast("long")).drop(
-        "_part", "_mid", "_pos", "_offset"
-    )
+    block = ["source_file", "block_start"]
+    before = Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = df.groupBy(*block).agg(F.count("*").alias("_n"))
+    offsets = sizes.select(*block, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    # Ids only order the lines within a split, where a task reads them one after another.
+    place = F.row_number().over(Window.partitionBy(*block).orderBy("_id")) - 1
+    numbered = df.withColumn("_id", F.monotonically_increasing_id()).withColumn("_place", place)
+    numbered = join_lookup(numbered, offsets, on=block, how="inner")
+    return numbered.withColumn(out, F.col("_before") + F.col("_place")).drop("_id", "_place", "_before")
 
 
 def read_labeled_text(spark: SparkSession, path: str) -> DataFrame:
     """Read headerless text files as ``(line_no, source_file, line)`` rows, one per line.
 
-    Lines are numbered consecutively over the files in read order, which is
-    stable for the same files.
+    Lines are numbered consecutively over the files in order of their names.
     """
-    text = spark.read.text(path).select(F.input_file_name().alias("source_file"), F.col("value").alias("line"))
-    return number_rows(text).select("line_no", "source_file", "line")
+    text = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line"),
+    )
+    return number_lines(text).select("line_no", "source_file", "line")
 
 
 def labeled_text_scan(
@@ -136,7 +139,7 @@ def connection_line_errors(
     rejected = lines.where(~F.col(line).rlike(_valid_line_pattern(n_features)))
     with_parts = rejected.select(*[F.col(k) for k in keep], F.col(line), parts.alias("_parts"))
     number_ok = F.transform(
-        F.slice(F.col("_parts"), 1, n_features), lambda x: x.rlike(f"^{NUMBER_PATTERN}$")
+        F.slice(F.col("_parts"), 1, n_features), lambda x: x.rlike(f"^{NUMBER_PATTERN}\\z")
     )
     first_bad = F.array_position(number_ok, False).cast("int")
     width = F.size(F.col("_parts")).cast("int")

@@ -176,6 +176,20 @@ def write_run_report(spark: SparkSession, lines: list[str], folder: str, mode: s
     body.coalesce(1).write.mode(mode).text(folder)
 
 
-def append_metrics(metrics: DataFrame, folder: str) -> None:
-    """Append a run's rows to the long metrics table ``(job, seed, split, metric, value)``."""
-    metrics.select("job", "seed", "split", "metric", "value").write.mode("append").parquet(folder)
+def append_metrics(
+    spark: SparkSession, job: str, seed: int, values: dict[tuple[str, str], float | None], elapsed_ms: float, folder: str
+) -> None:
+    """Append a run to the long metrics table ``(job, seed, split, metric, value)``.
+
+    ``values`` maps (split, metric) to a value.  Every job names its metrics
+    alike and adds its run time as (all, elapsed_ms), so jobs can be compared.
+    """
+    named = values | {("all", "elapsed_ms"): elapsed_ms}
+    rows = [(job, seed, split, metric, None if v is None else float(v)) for (split, metric), v in named.items()]
+    frame = spark.createDataFrame(rows, "job string, seed long, split string, metric string, value double")
+    append_metric_rows(frame.coalesce(1), folder)
+
+
+def append_metric_rows(rows: DataFrame, folder: str) -> None:
+    """Append ready rows to the long metrics table."""
+    rows.select("job", "seed", "split", "metric", "value").write.mode("append").parquet(folder)

@@ -33,12 +33,16 @@ def test_tree_logistic_and_forest_commands(spark):
     assert tree[("all", "elapsed_ms")] > 0
 
     logistic = _report(spark, os.path.join(out, "lr", "report"), "results/lr_run/part-00000")
-    lr_metrics = {r.metric: r.value for r in spark.read.parquet(os.path.join(out, "lr", "metrics")).collect()}
-    assert logistic[("train", "auc")] == pytest.approx(lr_metrics["train_auc"])
-    assert logistic[("test", "accuracy")] == pytest.approx(lr_metrics["test_accuracy"])
+    lr_metrics = {(r.split, r.metric): r.value for r in spark.read.parquet(os.path.join(out, "lr", "metrics")).collect()}
+    assert logistic[("train", "auc")] == pytest.approx(lr_metrics[("train", "auc")])
+    assert logistic[("test", "accuracy")] == pytest.approx(lr_metrics[("test", "accuracy")])
     assert spark.read.parquet(os.path.join(out, "lr", "objective_history")).count() >= 1
 
     forest = _report(spark, os.path.join(out, "rf", "report"), "results/rf_run/part-00000")
+    # One query over the metrics of all jobs compares their accuracy and run time.
+    runs = spark.read.parquet(*[os.path.join(out, j, "metrics") for j in ("dt", "lr", "rf")])
+    named = runs.where("(split = 'test' and metric = 'accuracy') or metric = 'elapsed_ms'").groupBy("job").count().collect()
+    assert {tuple(r) for r in named} == {("decision_tree", 2), ("logistic_regression", 2), ("random_forest", 2)}
     assert forest[("test", "weighted_recall")] == pytest.approx(forest[("test", "accuracy")])
     assert forest[("train", "weighted_recall")] == pytest.approx(forest[("train", "accuracy")])
 

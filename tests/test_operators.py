@@ -25,7 +25,7 @@ from tabforge.operators.encode import frequency_rank_encode, impute_group_mean
 from tabforge.operators.features import categorical_slots, fit_pca, fit_scaler, unit_sign, with_vector
 from tabforge.operators.metrics import accuracy_by, class_metrics, confusion_counts
 from tabforge.operators.profile import long_value_counts, null_counts, token_vocabulary
-from tabforge.operators.split import keyed_split, train_test_split
+from tabforge.operators.split import keyed_split, seeded_split
 from tabforge.presets import WEATHER_TOKEN_SEPARATORS
 
 
@@ -167,9 +167,9 @@ def test_exact_percentile_disc_matches_brute_force(spark, monkeypatch, direct_li
         assert got == want, p
 
 
-def test_train_test_split_keyed_and_seeded(spark):
-    df = spark.range(0, 300).withColumnRenamed("id", "k")
-    keyed = {r.k: r.split for r in train_test_split(df, 7, key="k").collect()}
-    assert keyed == {r.k: r.split for r in keyed_split(df, "k", 7).collect()}
-    drawn = train_test_split(df, 7).groupBy("split").count().collect()
-    assert sum(r["count"] for r in drawn) == 300 and {r.split for r in drawn} == {"train", "test"}
+def test_seeded_split_follows_the_rows_alone(spark):
+    df = spark.range(0, 300).selectExpr("id % 100 as k", "'x' as v")
+    sides = lambda d, seed=7: {(r.k, r.split) for r in seeded_split(d, seed, ["k", "v"]).collect()}
+    assert len(sides(df)) == 100 and {s for _, s in sides(df)} == {"train", "test"}
+    assert sides(df.repartition(1)) == sides(df.repartition(4, "k")) == sides(df)
+    assert sides(df, 8) != sides(df)

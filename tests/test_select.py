@@ -63,7 +63,7 @@ def test_csv_with_header_null_markers(spark):
 
 
 def test_text_lines_numbered_consecutively(spark, tmp_path):
-    from tabforge.sources.connection_lines import number_rows, read_labeled_text
+    from tabforge.sources.connection_lines import read_labeled_text
 
     for i in range(3):
         (tmp_path / f"part-{i}.txt").write_text("".join(f"{i}-{j}\n" for j in range(5 + i)), encoding="utf-8")
@@ -71,5 +71,20 @@ def test_text_lines_numbered_consecutively(spark, tmp_path):
     assert sorted(r.line_no for r in rows) == list(range(18))
     again = {r.line: r.line_no for r in read_labeled_text(spark, str(tmp_path)).collect()}
     assert again == {r.line: r.line_no for r in rows}
-    spread = number_rows(spark.range(0, 100, numPartitions=7))
-    assert sorted(r.line_no for r in spread.collect()) == list(range(100))
+    # Smaller read splits deal the lines to other tasks, but number them alike.
+    kept = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("9", "17"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            assert {r.line: r.line_no for r in read_labeled_text(spark, str(tmp_path)).collect()} == again
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", kept)
+    assert [line for line, _ in sorted(again.items(), key=lambda x: x[1])] == [f"{i}-{j}" for i in range(3) for j in range(5 + i)]
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Side,ID,Temperature(F),Extra\nR,A-1,70.5,x\nL,A-2,warm,y\n", encoding="utf-8")
+    rows = read_csv_with_header(spark, str(tmp_path), "id string, temperature_f double, side string").collect()
+    assert [tuple(r) for r in rows] == [("A-1", 70.5, "R"), ("A-2", None, "L")]
+    with pytest.raises(ValueError, match="city"):
+        read_csv_with_header(spark, str(tmp_path), "id string, city string")
