@@ -27,7 +27,7 @@ _LOWER = {i: i + 32 for i in range(65, 91)}
 
 def words_of(text: str) -> list[str]:
     """The words of ``text`` after lower-casing A-Z."""
-    return _WORD.findall(text.translate(_LOWER))
+    return _WORD.findall(text.lower() if text.isascii() else text.translate(_LOWER))
 
 
 def hash64(word: str) -> int:

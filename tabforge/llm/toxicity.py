@@ -105,17 +105,44 @@ def fit_chain(lines: list[list[str]], toxic: list[list[bool]], offences: list[st
     return ToxicityModel(dict(zip(offences, weights.tolist(), strict=False)), float(weights[-4]), weights[-3:])
 
 
+def plain_odds(energy: float, moves: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Forward log odds after 1 to ``n`` words, and backward ones before 0 to ``n - 1`` words, that all have one energy."""
+    up, down, stay = moves
+    ahead, behind = np.empty(n), np.zeros(n)
+    for t in range(n):
+        ahead[t] = energy + (up if t == 0 else np.logaddexp(up, ahead[t - 1] + stay) - np.logaddexp(0, ahead[t - 1] + down))
+        if t:
+            onward = energy + behind[t - 1]
+            behind[t] = np.logaddexp(down, stay + onward) - np.logaddexp(0, up + onward)
+        if t > 1 and ahead[t] == ahead[t - 1] and behind[t] == behind[t - 1]:
+            ahead[t:], behind[t:] = ahead[t], behind[t]
+            break
+    return ahead, behind
+
+
 def word_marginals(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
     """Each word's probability of being toxic, and where each text starts."""
     lines = pc.split_pattern(texts, "\n")
 
+    get, plain = model.features.get, model.any_word
+    # All features of a word begin as it does.
+    beginnings = {f.rstrip("~")[: min(PREFIXES)] for f in model.features}
+
+    def score(word: str) -> float:
+        return plain + sum(get(f, 0.0) for f in features_of(word)) if word[: min(PREFIXES)] in beginnings else plain
+
     def energies(pieces: list[str]) -> list[bytes]:
-        get = model.features.get
-        score = lambda w: model.any_word + sum(get(f, 0.0) for f in features_of(w))
         return [np.array([score(w) for w in words_of(p)], np.float64).tobytes() for p in pieces]
 
     energy, starts = encode_texts(lines.values, energies, np.float64)
-    p, _ = marginals(energy, starts, model.moves)
+    n = np.diff(starts)
+    marked = np.diff(np.concatenate(([0], np.cumsum(energy != plain)))[starts]) > 0
+    # Lines without a feature differ in length only, so their odds are looked up.
+    ahead, behind = plain_odds(plain, model.moves, int(n.max(initial=0)))
+    place = np.arange(len(energy)) - np.repeat(starts[:-1], n)
+    p = 1 / (1 + np.exp(-(ahead[place] + behind[np.repeat(n, n) - 1 - place])))
+    in_marked = np.repeat(marked, n)
+    p[in_marked], _ = marginals(energy[in_marked], np.concatenate(([0], np.cumsum(n[marked]))), model.moves)
     return p, starts[lines.offsets.to_numpy()]
 
 

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from tabforge.llm.toxicity import marginals, toxicity, train_toxicity
+from tabforge.llm.toxicity import marginals, plain_odds, toxicity, train_toxicity
 
 # Made-up stand-ins for offensive words.
 OFFENCES = ["vilename", "vilething", "badword", "slurry"]
@@ -32,6 +32,13 @@ def test_marginals_equal_the_sum_over_all_paths():
     assert expected == pytest.approx(counts)
 
 
+def test_lines_without_features_get_the_same_marginals():
+    moves, n = np.array([-1.0, 0.4, 0.9]), 300
+    ahead, behind = plain_odds(-2.0, moves, n)
+    want, _ = marginals(np.full(n, -2.0), np.array([0, n]), moves)
+    assert 1 / (1 + np.exp(-(ahead + behind[::-1]))) == pytest.approx(want)
+
+
 def test_finds_toxic_documents_and_their_words(spark, table):
     random.seed(3)
     plain = ["p" + "".join(random.choices("aeioulmnr", k=5)) for _ in range(400)]
