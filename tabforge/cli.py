@@ -56,6 +56,10 @@ from tabforge.streaming import reports as SR
 from tabforge.streaming.common import read_folder_stream
 
 
+# A first run on a large folder takes it in batches of so many files.
+FILES_PER_BATCH = 1000
+
+
 def _session() -> SparkSession:
     return SparkSession.builder.appName("tabforge").config("spark.ui.enabled", "false").getOrCreate()
 
@@ -189,9 +193,11 @@ def run_repeated(spark: SparkSession, kind: str, path: str, out: str, seeds: Seq
     summarize_runs(runs, by).write.mode(mode).parquet(os.path.join(out, "summary"))
 
 
-def run_stream(spark: SparkSession, kind: str, source: str, out: str, model: str | None = None) -> None:
+def run_stream(
+    spark: SparkSession, kind: str, source: str, out: str, model: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> None:
     """Process every file now in ``source`` with one of the streaming jobs, resumable from ``out``."""
-    stream = read_folder_stream(spark, source)
+    stream = read_folder_stream(spark, source, files_per_batch)
     checkpoint = os.path.join(out, "checkpoint")
     if kind == "upsert-accidents":
         SA.upsert_accidents(stream, os.path.join(out, "clean"), os.path.join(out, "rejects"), checkpoint)
@@ -242,6 +248,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         if name == "scoring":
             p.add_argument("model")
         p.add_argument("out")
+        p.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="most files in one micro-batch")
     args = parser.parse_args(argv)
     mode = "overwrite" if getattr(args, "overwrite", False) else "errorifexists"
     spark = _session()
@@ -264,7 +271,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         kind = args.command[len("repeat-"):-len("-job")]
         run_repeated(spark, kind, args.input, args.out, seeds, mode)
     else:
-        run_stream(spark, args.command[len("stream-"):], args.source, args.out, getattr(args, "model", None))
+        kind = args.command[len("stream-"):]
+        run_stream(spark, kind, args.source, args.out, getattr(args, "model", None), args.files_per_batch)
 
 
 if __name__ == "__main__":

@@ -57,6 +57,17 @@ def test_existing_outputs_are_kept_unless_overwrite_is_asked(spark):
     assert glob.glob(os.path.join(out, "*.csv"))
 
 
+def test_ingesting_the_same_input_again_leaves_the_same_table(spark):
+    out = tempfile.mkdtemp(prefix="tabforge-cli-")
+    raw = os.path.join(tables("odd"), "accidents.parquet")
+    states = []
+    for options in ([], ["--overwrite"]):
+        main(["ingest-accidents", raw, os.path.join(out, "accidents"), *options])
+        clean, rejects = (spark.read.parquet(os.path.join(out, "accidents", t)) for t in ("clean", "rejects"))
+        states.append([sorted(map(str, t.select(sorted(t.columns)).collect())) for t in (clean, rejects)])
+    assert states[0] == states[1] and states[0][0]
+
+
 def test_repeat_and_stream_commands(spark):
     out = tempfile.mkdtemp(prefix="tabforge-cli-")
     lines = os.path.join(tables("sf0.001"), "connection_lines.parquet")

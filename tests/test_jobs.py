@@ -126,6 +126,17 @@ def test_repeated_holdout_equals_single_runs(spark, sf001):
     assert all(logistic[(k,)].mean == pytest.approx(v) and logistic[(k,)].sd is None for k, v in alone.items())
 
 
+def test_repeated_forest_equals_single_runs(spark, sf001):
+    seeds = (1, 2)
+    summary = _by(J.repeated_holdout_forest(spark, sf001, seeds).collect(), "split", "metric")
+    single = [{(r.split, r.metric): r.value for r in J.accident_forest_job(spark, sf001, s).collect()} for s in seeds]
+    assert {m for _, m in summary} == {"accuracy", "error", "weighted_recall", "weighted_precision"}
+    for key, row in summary.items():
+        values = [m[key] for m in single]
+        assert row.runs == 2 and row.mean == pytest.approx(np.mean(values)) and row.sd == pytest.approx(np.std(values, ddof=1))
+        assert (row.min, row.max) == pytest.approx((min(values), max(values)))
+
+
 def test_pca_loadings_match_numpy(spark, sf001):
     loadings = J.accident_pca_loadings(spark, sf001).orderBy("slot").collect()
     assert [r.feature for r in loadings] == SEVERITY_FEATURES

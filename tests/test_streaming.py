@@ -124,6 +124,25 @@ def test_class_counts_and_report_load_resume(spark):
     assert _rows(loaded, cols) == _rows(parse_run_reports(reports), cols)
 
 
+def test_scoring_resumes_after_a_stop(spark):
+    from tabforge.plans.jobs import logistic_scores
+    from tabforge.streaming.connections import save_scoring_model, score_stream
+
+    work = tempfile.mkdtemp(prefix="tabforge-scoring-")
+    tables_dir = os.path.join(work, "tables")
+    staging, files = _split_copy(spark, tables("odd"), "connection_lines", 3, work)
+    model, scores, errors, ckpt = (os.path.join(work, x) for x in ("model", "scores", "errors", "ckpt"))
+    save_scoring_model(spark, tables("odd"), model)
+    counts = []
+    for chunk in (files[:1], files[1:]):
+        _deliver(staging, chunk, tables_dir, "connection_lines")
+        score_stream(read_table_stream(spark, tables_dir, "connection_lines", 1), model, scores, errors, ckpt)
+        counts.append(read_batches(spark, scores).count())
+    cols = ["line_no", F.round("probability", 9)]
+    assert 0 < counts[0] < counts[1]
+    assert _rows(read_batches(spark, scores), cols) == _rows(logistic_scores(spark, tables("odd")), cols)
+
+
 def test_stream_scoring_equals_batch_scores(spark):
     from tabforge.plans.jobs import logistic_scores
     from tabforge.streaming.connections import connection_stream_scoring
