@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.llm.merging import merged_arrays
-from tabforge.llm.text import steps, texts_of
+from tabforge.llm.text import bounded_batches, steps, texts_of
 from tabforge.session import materialize
 
 MIN_DOCUMENTS = 10
@@ -110,7 +110,7 @@ def line_decisions(docs: DataFrame, text_col: str = "text", min_documents: int =
                     }
                 )
 
-    seen = materialize(rows.select("node", "text").mapInArrow(suspects, "node binary, key string, places array<int>"))
+    seen = materialize(rows.select("node", "text").transform(bounded_batches).mapInArrow(suspects, "node binary, key string, places array<int>"))
     common = seen.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
     drops = seen.join(common, "key").groupBy("node").agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("dropped"))
     joined = rows.select("row", "node").join(drops, "node", "left")

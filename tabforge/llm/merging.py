@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tabforge.llm.text import bounded_batches
+
 # Tasks that build statistics at once, for each core; more input only makes them longer.
 TASKS_PER_CORE = 4
 
@@ -32,7 +34,7 @@ def merged_arrays(
     def unpack(row):
         return np.frombuffer(row.data, row.dtype).reshape(row.shape)
 
-    parts = df.coalesce(tasks).mapInArrow(run, "dtype string, shape array<long>, data binary").rdd
+    parts = df.coalesce(tasks).transform(bounded_batches).mapInArrow(run, "dtype string, shape array<long>, data binary").rdd
     if not parts.getNumPartitions():
         return build(())
     return parts.map(unpack).treeReduce(merge, depth=3)

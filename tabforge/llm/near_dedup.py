@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tabforge.llm.components import connected_components
 from tabforge.llm.line_dedup import add, holds, merge_filters
 from tabforge.llm.merging import merged_arrays
-from tabforge.llm.text import encode_texts, hash_words, steps, texts_of
+from tabforge.llm.text import bounded_batches, encode_texts, hash_words, steps, texts_of
 from tabforge.session import join_lookup, materialize
 
 SHINGLE_WORDS = 5
@@ -165,7 +165,7 @@ def sketches(docs: DataFrame, by_slot: np.ndarray) -> DataFrame:
                 }
             )
 
-    return docs.select("node", "text").mapInArrow(run, "node binary, bands array<long>, mark0 long, mark1 long")
+    return docs.select("node", "text").transform(bounded_batches).mapInArrow(run, "node binary, bands array<long>, mark0 long, mark1 long")
 
 
 def _similar(by_slot) -> Callable:
@@ -198,7 +198,7 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, by_slot: np.ndarray) -> Dat
     texts = materialize(join_lookup(docs, nodes, ["node"], "left_semi").dropDuplicates(["node"]))
     side = lambda c: texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}"))
     return materialize(
-        pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(_similar(shared), "a binary, b binary")
+        pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").transform(bounded_batches).mapInArrow(_similar(shared), "a binary, b binary")
     )
 
 
@@ -229,7 +229,7 @@ def shared_weights(texts: DataFrame, by_slot: np.ndarray) -> DataFrame:
                 {"node": batch.column(0), "total": sums(weights), "held": sums(weights * holds(shared.value[0], shingles * _MIX))}
             )
 
-    return texts.select("node", "text").mapInArrow(run, "node binary, total double, held double")
+    return texts.select("node", "text").transform(bounded_batches).mapInArrow(run, "node binary, total double, held double")
 
 
 def _with_nodes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

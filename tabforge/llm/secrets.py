@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.llm.merging import merged_arrays
-from tabforge.llm.text import encode_texts, hash_words, steps, texts_of
+from tabforge.llm.text import bounded_batches, encode_texts, hash_words, steps, texts_of
 from tabforge.session import materialize
 
 # A run of 16 key characters with a digit, or of 24 without one.
@@ -123,7 +123,7 @@ def find_candidates(docs: DataFrame, statistics: np.ndarray, id_col: str = "doc_
             )
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(
+    return rows.transform(bounded_batches).mapInArrow(
         run, f"doc_id {id_type}, start int, end int, value string, word_before string, word_after string, features array<double>"
     )
 

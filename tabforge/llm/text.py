@@ -15,11 +15,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
 
 # Words, once A-Z is lower-cased: runs of digits, a-z and characters beyond ASCII.
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Bytes of text that one step of a task works on.
 STEP_BYTES = 5_000_000
+# Most bytes of rows that Spark hands to Python at once.
+BATCH_BYTES = 8_000_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _WORD = re.compile(WORD_PATTERN)
 _LOWER = {i: i + 32 for i in range(65, 91)}
@@ -34,6 +38,18 @@ def hash64(word: str) -> int:
     return xxhash.xxh3_64_intdigest(word)
 
 
+def bounded_batches(df: DataFrame) -> DataFrame:
+    """``df``, whose session from now on hands Python at most ``BATCH_BYTES`` at once.
+
+    Both Spark and the Python worker hold a batch in memory outside the heap.  A
+    limit that the session already sets is kept.
+    """
+    conf = df.sparkSession.conf
+    if _BATCH_SETTING not in conf.getAll:
+        conf.set(_BATCH_SETTING, BATCH_BYTES)
+    return df
+
+
 def steps(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of each piece hold about ``size`` bytes (one row at least)."""
     for batch in batches:

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabforge.llm.text import encode_texts, steps, texts_of
+from tabforge.llm.text import bounded_batches, encode_texts, steps, texts_of
 from tabforge.session import join_lookup
 
 # Ids in a block, unless one document holds more.
@@ -221,7 +221,7 @@ def write_token_files(
     from pyspark.sql.pandas.types import to_arrow_type
 
     build = _blocks(tokenizer, end_id, to_arrow_type(id_type), block_ids)
-    ranged.mapInArrow(build, BLOCK_SCHEMA.format(id_type=id_type.simpleString())).write.parquet(out)
+    ranged.transform(bounded_batches).mapInArrow(build, BLOCK_SCHEMA.format(id_type=id_type.simpleString())).write.parquet(out)
 
 
 def block_starts(blocks: DataFrame) -> DataFrame:
@@ -267,5 +267,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return (
         join_lookup(blocks, block_starts(blocks), ["part", "block"], "inner")
         .select(*columns)
-        .mapInArrow(run, f"doc_id {id_type.simpleString()}, start long, n_tokens long, ids_crc32 long")
+        .transform(bounded_batches).mapInArrow(run, f"doc_id {id_type.simpleString()}, start long, n_tokens long, ids_crc32 long")
     )

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabforge.llm.text import WORD_PATTERN, encode_texts, steps, texts_of, words_of
+from tabforge.llm.text import WORD_PATTERN, bounded_batches, encode_texts, steps, texts_of, words_of
 from tabforge.session import join_lookup, materialize
 
 # Bounds of the training sample: labelled documents of each class, taken by hash,
@@ -166,7 +166,7 @@ def _offences(sample: DataFrame) -> list[str]:
             yield pa.RecordBatch.from_pydict({"feature": counts.feature.to_numpy(object), "toxic": counts.toxic.to_numpy(np.int64), "n": counts["size"].to_numpy()})
 
     n = {r.toxic: r.n for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    counts = sample.select("text", "toxic").mapInArrow(run, "feature string, toxic long, n long").groupBy("feature").agg(
+    counts = sample.select("text", "toxic").transform(bounded_batches).mapInArrow(run, "feature string, toxic long, n long").groupBy("feature").agg(
         *[F.sum(F.when(F.col("toxic") == v, F.col("n")).otherwise(0)).alias(f"n{v}") for v in (0, 1)]
     )
     ratio = (F.col("n1") / max(n.get(1, 0), 1)) / ((F.col("n0") + 0.5) / max(n.get(0, 0), 1))
@@ -213,7 +213,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         for batch in steps(batches):
             yield pa.RecordBatch.from_pydict({"x": toxic_weight(*word_marginals(texts_of(batch), shared.value)), "y": batch.column(1).cast(pa.float64())})
 
-    points = sample.select("text", "toxic").mapInArrow(run, "x double, y double").toPandas()
+    points = sample.select("text", "toxic").transform(bounded_batches).mapInArrow(run, "x double, y double").toPandas()
     model.curve = _curve(points.x.to_numpy(), points.y.to_numpy())
     return model
 
@@ -258,4 +258,4 @@ def toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text
                 {"doc_id": batch.column(0), "score": score, "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))}
             )
 
-    return rows.mapInArrow(run, f"doc_id {id_type}, score double, spans array<struct<start:int,end:int>>")
+    return rows.transform(bounded_batches).mapInArrow(run, f"doc_id {id_type}, score double, spans array<struct<start:int,end:int>>")
