@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
 
 from tabforge.llm.text import bounded_batches
@@ -14,6 +17,12 @@ from tabforge.llm.text import bounded_batches
 TASKS_PER_CORE = 4
 
 
+def _merged_into(arrays: RDD, width: int, merge: Callable) -> RDD:
+    """The arrays merged into at most ``width`` of them, one in each partition."""
+    keyed = arrays.mapPartitionsWithIndex(lambda i, part: [(i % width, x) for x in part])
+    return keyed.partitionBy(width, int).values().mapPartitions(lambda part: [reduce(merge, part)])
+
+
 def merged_arrays(
     df: DataFrame,
     build: Callable[[Iterable[pa.RecordBatch]], np.ndarray],
@@ -37,4 +46,8 @@ def merged_arrays(
     parts = df.coalesce(tasks).transform(bounded_batches).mapInArrow(run, "dtype string, shape array<long>, data binary").rdd
     if not parts.getNumPartitions():
         return build(())
-    return parts.map(unpack).treeReduce(merge, depth=3)
+    arrays = parts.map(unpack)
+    # Two rounds of merging, so that the driver receives a single array.
+    for width in (math.isqrt(parts.getNumPartitions()), 1):
+        arrays = _merged_into(arrays, width, merge)
+    return arrays.first()
