@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Iterable
 from functools import reduce
@@ -18,9 +19,14 @@ TASKS_PER_CORE = 4
 
 
 def _merged_into(arrays: RDD, width: int, merge: Callable) -> RDD:
-    """The arrays merged into at most ``width`` of them, one in each partition."""
+    """The arrays merged into at most ``width`` of them, one in each partition that has any."""
+
+    def merged(part):
+        part = iter(part)
+        return [reduce(merge, part, first) for first in itertools.islice(part, 1)]
+
     keyed = arrays.mapPartitionsWithIndex(lambda i, part: [(i % width, x) for x in part])
-    return keyed.partitionBy(width, int).values().mapPartitions(lambda part: [reduce(merge, part)])
+    return keyed.partitionBy(width, int).values().mapPartitions(merged)
 
 
 def merged_arrays(
