@@ -19,20 +19,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.select("a", "b").where("a <> b")
     maps = []
-    while True:
+    while not maps or not edges.isEmpty():
         both = edges.union(edges.select(F.col("b"), F.col("a")))
         links = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("up")))
-        if links.isEmpty():
-            break
         maps.append(links)
         up_a = links.select(F.col("node").alias("a"), F.col("up").alias("up_a"))
         up_b = links.select(F.col("node").alias("b"), F.col("up").alias("up_b"))
-        edges = (
-            edges.join(up_a, "a").join(up_b, "b").select(F.least("up_a", "up_b").alias("a"), F.greatest("up_a", "up_b").alias("b"))
-            .where("a <> b").distinct()
-        )
-    if not maps:
-        return links.withColumnRenamed("up", "component")
+        moved = edges.join(up_a, "a").join(up_b, "b").select(F.least("up_a", "up_b").alias("a"), F.greatest("up_a", "up_b").alias("b"))
+        edges = materialize(moved.where("a <> b").distinct())
     found = maps[-1].withColumnRenamed("up", "component")
     for links in reversed(maps[:-1]):
         later = found.select(F.col("node").alias("up"), "component")
