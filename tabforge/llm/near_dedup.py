@@ -110,7 +110,6 @@ def weigh(shingles: np.ndarray, counts: np.ndarray, by_slot: np.ndarray) -> np.n
 
 def samples(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """``SAMPLES`` consistent weighted samples (32-bit marks) for each run of shingles; no run may be empty."""
-    log16 = -np.log((np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.float32)
     seeds = (np.arange(1, SAMPLES + 1, dtype=np.uint64) * _MIX2) ^ _MIX
     log_weights = np.log(weights, dtype=np.float32)
     out = np.empty((len(starts) - 1, SAMPLES), np.uint32)
@@ -118,23 +117,24 @@ def samples(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np
     while a < len(starts) - 1:
         b = max(a + 1, int(np.searchsorted(starts, starts[a] + _BLOCK, side="right")) - 1)
         x, weight, runs = shingles[starts[a] : starts[b]], log_weights[starts[a] : starts[b]], starts[a:b] - starts[a]
+        ranked = np.empty((len(x), 2), np.uint32)
         for k, seed in enumerate(seeds):
             z = (x ^ seed) * _MIX
             z ^= z >> np.uint64(32)
             z *= _MIX2
             z ^= z >> np.uint64(29)
-            u = z.view(np.uint16).reshape(-1, 4)
             # r and c follow a Gamma(2, 1) distribution, beta a uniform one.
-            r = log16[u[:, 0]] + log16[u[:, 1]]
-            c = log16[u[:, 2]] + log16[u[:, 3]]
+            u = (z.view(np.uint16).astype(np.float32) + np.float32(0.5)) * np.float32(2.0**-16)
+            r, c = -np.log(u[::2] * u[1::2]).reshape(-1, 2).T
             z *= _MIX
-            beta = (z >> np.uint64(40)).astype(np.float32) * np.float32(2.0**-24)
+            low, high = z.view(np.uint32).reshape(-1, 2).T
+            beta = (high >> np.uint32(8)).astype(np.float32) * np.float32(2.0**-24)
             t = np.floor(weight / r + beta)
-            score = np.log(c) - r * (t - beta) - r
+            score = np.log(c) - r * (t - beta + 1)
             # The smallest score wins; its bits carry the sample's mark with them.
-            mark = (z ^ (t.astype(np.int64).view(np.uint64) * _MIX2)) & np.uint64(0xFFFFFFFF)
-            bits = (score + np.float32(128)).view(np.uint32).astype(np.uint64) << np.uint64(32)
-            out[a:b, k] = np.minimum.reduceat(bits | mark, runs).astype(np.uint32)
+            ranked[:, 0] = low ^ (t.view(np.uint32) * np.uint32(0x9E3779B1) >> np.uint32(15))
+            ranked[:, 1] = (score + np.float32(128)).view(np.uint32)
+            out[a:b, k] = np.minimum.reduceat(ranked.view(np.uint64).ravel(), runs).astype(np.uint32)
         a = b
     return out
 
