@@ -53,7 +53,7 @@ from tabforge.presets import (
     WIND_FLAGS,
     WIND_RECODE,
 )
-from tabforge.session import join_lookup
+from tabforge.session import join_lookup, materialize
 from tabforge.sources.accidents import read_accidents
 
 IMPUTATION_KEYS = ["airport_code", "Month"]
@@ -524,6 +524,39 @@ def accident_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_accidents(read_accidents(spark, tables_dir))
 
 
+def hotspots(accidents: DataFrame, per_degree: int = 10) -> DataFrame:
+    """``(lat_cell, lng_cell, accidents, mean_severity, z)`` for each cell with accidents.
+
+    ``z`` is the Getis-Ord Gi* statistic of a cell and its eight neighbours
+    over all returned cells; it is null where it has no spread to compare with.
+    Accidents without a position are left out.
+    """
+    cell = lambda c: F.floor(F.col(c) * per_degree).cast("int")
+    located = accidents.where("start_lat is not null and start_lng is not null")
+    cells = materialize(
+        located.groupBy(cell("start_lat").alias("lat_cell"), cell("start_lng").alias("lng_cell"))
+        .agg(F.count("*").alias("accidents"), F.avg("severity").alias("mean_severity"))
+    )
+    n, mean, spread = cells.agg(F.count("*"), F.avg("accidents"), F.stddev_pop("accidents")).first()
+    steps = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
+    around = (
+        cells.select("lat_cell", "lng_cell", "accidents", F.explode(steps).alias("step"))
+        .groupBy((F.col("lat_cell") + F.col("step.i")).alias("lat_cell"), (F.col("lng_cell") + F.col("step.j")).alias("lng_cell"))
+        .agg(F.sum("accidents").alias("x"), F.count("*").alias("k"))
+    )
+    k = F.col("k").cast("double")
+    z = (F.col("x") - F.lit(mean) * k) / (F.lit(spread) * F.sqrt((n * k - k * k) / max(n - 1, 1)))
+    comparable = (F.col("k") < n) & (F.lit(spread) > 0)
+    return cells.join(around, ["lat_cell", "lng_cell"]).select(
+        "lat_cell", "lng_cell", "accidents", "mean_severity", F.when(comparable, z).alias("z")
+    )
+
+
+def accident_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Areas of a tenth of a degree where accidents cluster more than chance would explain."""
+    return hotspots(accident_ingest(spark, tables_dir))
+
+
 def write_clean_accidents(clean: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the clean table partitioned by start year.
 

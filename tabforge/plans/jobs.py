@@ -179,18 +179,19 @@ def tree_split_metrics(run: TreeRun) -> DataFrame:
 
 
 @follows_table("connection_lines", kept=16)
-def _tree_run(spark: SparkSession, tables_dir: str, seed: int) -> TreeRun:
+def fitted_tree(spark: SparkSession, tables_dir: str, seed: int) -> TreeRun:
+    """The tree job's fit on ``tables_dir``, kept until the table changes."""
     return fit_tree_job(load_connection_examples(spark, tables_dir), seed)
 
 
 def connection_tree_job(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Decision-tree job on the connection lines: accuracy and error per split."""
-    return tree_split_metrics(_tree_run(spark, tables_dir, seed))
+    return tree_split_metrics(fitted_tree(spark, tables_dir, seed))
 
 
 def decision_tree_predictions(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every valid line scored by the tree job's model, predictions decoded to label text."""
-    run = _tree_run(spark, tables_dir, seed)
+    run = fitted_tree(spark, tables_dir, seed)
     return run.scored.select(
         "line_no",
         "split",
@@ -204,7 +205,7 @@ def decision_tree_predictions(spark: SparkSession, tables_dir: str, seed: int =
 
 def tree_confusion_matrix(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """True label against decoded predicted label, per split."""
-    run = _tree_run(spark, tables_dir, seed)
+    run = fitted_tree(spark, tables_dir, seed)
     predicted = F.col("predicted_label").cast("double")
     return run.scored.groupBy("split", "label", predicted.alias("predicted")).agg(F.count(F.lit(1)).alias("n"))
 
@@ -214,7 +215,7 @@ def decision_tree_model_structure(spark: SparkSession, tables_dir: str, seed: in
 
     ``predicted_label`` decodes each node's prediction back to the label text.
     """
-    run = _tree_run(spark, tables_dir, seed)
+    run = fitted_tree(spark, tables_dir, seed)
     nodes = export_tree_nodes(spark, run.model, "tree-model")
     labels = F.array(*[F.lit(x) for x in run.labels])
     return nodes.select(
@@ -241,7 +242,7 @@ def decision_tree_model_structure(spark: SparkSession, tables_dir: str, seed: in
 
 def tree_feature_importances(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Importance of each of the 41 connection slots in the tree job's model; they sum to 1."""
-    run = _tree_run(spark, tables_dir, seed)
+    run = fitted_tree(spark, tables_dir, seed)
     values = run.model.featureImportances.toArray()
     return spark.createDataFrame(
         [(i, f"f{i}", float(v)) for i, v in enumerate(values)], "slot int, feature string, importance double"
