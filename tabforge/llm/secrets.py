@@ -25,6 +25,11 @@ from tabforge.session import materialize
 
 # A run of 16 key characters with a digit, or of 24 without one.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.-])(?:(?=[A-Za-z+/_.-]{0,64}[0-9])[A-Za-z0-9+/_.-]{16,}|[A-Za-z+/_.-]{24,})")
+# The end of a name that holds a credential, in lower case.
+CREDENTIAL_NAME = (
+    r"(?:token|passw(?:or)?d|passphrase|pwd|secret|credential|bearer"
+    r"|(?:api|access|account|auth|encryption|private|secret|signing)[ _-]?key)s?$"
+)
 WORD_SLOTS = 1 << 18
 # A word is frequent when it makes up at least this share of all words.
 FREQUENT = 2e-5
