@@ -1,6 +1,7 @@
 """Secret scan: candidates by shape, false positives removed by a random forest.
 
-Every long run of key-like characters is a candidate.  The forest judges it by
+Every long run of key-like characters is a candidate, and so is a value of any
+length that is assigned to the name of a credential.  The forest judges it by
 its length, by how usual its character transitions are, by how much of it
 frequent words cover, by the path it stands in and by its neighbouring words.
 It learns from labelled findings.
@@ -30,6 +31,11 @@ CREDENTIAL_NAME = (
     r"(?:token|passw(?:or)?d|passphrase|pwd|secret|credential|bearer"
     r"|(?:api|access|account|auth|encryption|private|secret|signing)[ _-]?key)s?$"
 )
+# The sign of an assignment, and a value: up to the closing quote, or else up to a blank or separator.
+ASSIGNMENT = re.compile(r"(?<![=:])[=:]{1,3}>?[ \t]*")
+VALUE = re.compile(r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"'`,;&)}\]>]+))""")
+# Characters before an assignment in which the name is looked for.
+NAME_REACH = 64
 WORD_SLOTS = 1 << 18
 # A word is frequent when it makes up at least this share of all words.
 FREQUENT = 2e-5
@@ -38,6 +44,7 @@ TRAINING_FINDINGS = 50_000
 NEIGHBOUR_SLOTS = 64
 TREES, DEPTH, SEED = 40, 8, 11
 
+_NAME = re.compile(CREDENTIAL_NAME)
 _CHARS = "abcdefghijklmnopqrstuvwxyz0123456789"
 _CODE = np.full(256, len(_CHARS))
 for _i, _c in enumerate(_CHARS):
@@ -49,6 +56,19 @@ def _slot(word: str) -> int:
     return xxhash.xxh3_64_intdigest(word) % WORD_SLOTS
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of each candidate in ``text``, in order."""
+    found = {m.span() for m in CANDIDATE.finditer(text)}
+    at = 0
+    while sign := ASSIGNMENT.search(text, at):
+        at = sign.end()
+        name = text[max(0, sign.start() - NAME_REACH) : sign.start()].rstrip(" \t\"'").lower()
+        if _NAME.search(name) and (value := VALUE.match(text, at)):
+            found.add(value.span(value.lastindex))
+            at = value.end()
+    return sorted(found)
+
+
 def language_statistics(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """Counts over all texts, in one array of fixed size: hashed words, then character transitions."""
 
@@ -90,7 +110,7 @@ class _Judge:
         digits, upper = sum(c.isdigit() for c in value), sum(c.isupper() for c in value)
         return [
             float(len(value)),
-            float(self.moves[codes[:-1], codes[1:]].mean()),
+            float(self.moves[codes[:-1], codes[1:]].mean()) if len(codes) > 1 else 0.0,
             self.coverage(value),
             float(value.count("/")),
             float(value.count(".")),
@@ -113,7 +133,7 @@ def find_candidates(docs: DataFrame, statistics: np.ndarray, id_col: str = "doc_
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge = _Judge(shared.value)
         for batch in steps(batches):
-            found = [(i, t, *m.span()) for i, t in enumerate(texts_of(batch).to_pylist()) for m in CANDIDATE.finditer(t)]
+            found = [(i, t, *span) for i, t in enumerate(texts_of(batch).to_pylist()) for span in candidate_spans(t)]
             judged = [judge.features(t, a, b) for _, t, a, b in found]
             yield pa.RecordBatch.from_pydict(
                 {

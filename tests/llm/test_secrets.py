@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tabforge.llm.secrets import find_candidates, judge_candidates, language_statistics, train_forest
+from tabforge.llm.secrets import candidate_spans, find_candidates, judge_candidates, language_statistics, train_forest
 
 WORDS = ["inter", "nation", "counter", "revolution", "under", "standing", "the", "of", "and", "over"]
 
@@ -27,3 +27,17 @@ def test_forest_removes_false_positives(spark, table):
     right = judged.join(labels.where("doc_id > 250"), ["doc_id", "start"]).agg(F.avg((F.col("found") == (F.col("secret") == 1)).cast("int"))).first()[0]
     assert right > 0.97
     assert find_candidates(docs.limit(0), language_statistics(docs.limit(0))).count() == 0
+
+
+def test_short_values_of_credentials_are_candidates(table):
+    # Passwords and keys invented for this test.
+    texts = {
+        'password = "hunter2024"': ["hunter2024"], "DB_PASSWORD=p@ss!1\nx = 5": ["p@ss!1"], '{"api-key": "ab12", "size": "big"}': ["ab12"],
+        "secret => 'two words'": ["two words"], "pwd: x": ["x"], 'url = "http://a.b/?token=q7"': ["q7"], "the password is long, a = b": [],
+        'token = "04dbebab91ab85687d33eeaaf9ac699e1188f962"': ["04dbebab91ab85687d33eeaaf9ac699e1188f962"], "token := ": [], "=" * 50_000: [],
+    }
+    assert {t: [t[a:b] for a, b in candidate_spans(t)] for t in texts} == texts
+    docs = table(list(texts))
+    found = find_candidates(docs, language_statistics(docs)).collect()
+    assert sorted(r.value for r in found) == sorted(v for values in texts.values() for v in values)
+    assert all(f == f for r in found for f in r.features)
