@@ -289,9 +289,9 @@ def _classes(rows: DataFrame) -> DataFrame:
         if not more.isEmpty():
             found = connected_components(links.union(more))
 
-    known = sketched.select("node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    copies = rows.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    grouped = known.join(copies, "node")
+    # Texts of marks only have no sketch, but their copies share a node all the same.
+    copies = rows.where("text <> ''").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    grouped = copies.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     classes = grouped.groupBy("component").agg(
         F.min("first_id").alias("class_id"),
         F.sum("copies").alias("class_rows"),
@@ -304,8 +304,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """``(doc_id, class_id, class_rows)``: one row per input row with the smallest id of its class.
 
     A class is a set of texts connected by links of similarity 0.8 or more;
-    equal texts always share one.  Texts without any word (null, empty, marks
-    only) have no shingles: each such row is a class of its own.  ``class_id`` of
+    equal texts always share one.  Texts of marks only have no shingles and are
+    linked to equal texts alone; each null or empty text is a class of its own.  ``class_id`` of
     a class whose ids are all null is null.  Other columns are not read.
 
     Each bucket of a band first links its texts to one of them, another one in
@@ -327,7 +327,7 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     """The rows of ``docs``, all columns, with one row left of each class.
 
     The row with the smallest id stays; of repeated rows that share this id and
-    text, one.  Texts without any word all stay.
+    text, one.  Null and empty texts all stay.
     """
     rows = _with_nodes(docs, id_col, text_col)
     known = _classes(rows).select("node", "copies", "first_id", (F.col("node") == F.col("keeper")).alias("stays"))

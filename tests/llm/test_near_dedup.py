@@ -59,7 +59,8 @@ def test_classes_are_the_linked_texts(table, texts):
         assert got[i].class_rows == sum(root(j) == root(i) for j in clean)
     for i, t in enumerate(texts, 1):
         if t is not None and i not in clean:
-            assert (got[i].class_id, got[i].class_rows) == (i, 1)
+            # Texts of marks only are grouped with their exact copies, empty ones are not.
+            assert (got[i].class_id, got[i].class_rows) == ((texts.index(t) + 1, texts.count(t)) if t else (i, 1))
 
 
 def test_one_row_of_each_class_stays(spark, table, texts):
@@ -70,8 +71,9 @@ def test_one_row_of_each_class_stays(spark, table, texts):
     with_words = [r.class_id for r in classes.collect() if r.doc_id and texts[r.doc_id - 1].strip(". ")]
     ids = [r.doc_id for r in kept.collect() if r.text and r.text.strip(". ")]
     assert sorted(ids) == sorted(set(with_words))
-    # Rows without words are never duplicates.
-    assert kept.where("text is null or text in ('', '...')").count() == 12
+    # Null and empty rows are never duplicates, copies of a text of marks are.
+    assert kept.where("text is null or text = ''").count() == 8
+    assert [r.doc_id for r in kept.where("text = '...'").collect()] == [texts.index("...") + 1]
 
 
 def test_empty_table(table):
