@@ -2,6 +2,8 @@
 
     python -m tabforge.cli prepare-accidents RAW OUT
     python -m tabforge.cli ingest-accidents RAW OUT
+    python -m tabforge.cli load-accident-exports EXPORTS OUT
+    python -m tabforge.cli merge-accident-release EXPORTS TABLE [--base CLEAN]
     python -m tabforge.cli tree-job LINES OUT [--seed N]
     python -m tabforge.cli logistic-job LINES OUT [--seed N]
     python -m tabforge.cli forest-job PREPARED_CSV OUT [--seed N] [--mode indexed|scaled|pca|scaled_pca]
@@ -19,7 +21,10 @@
 Outputs that already exist are an error unless ``--overwrite`` is given.
 RAW is the raw accident table (Parquet, or CSV with a header when it ends in
 ``.csv``); LINES is the connection-line table (Parquet with line_no,
-source_file, line) or a folder of text files.  Classifier jobs write a text
+source_file, line) or a folder of text files.  EXPORTS is a folder of accident
+CSV files, each with a header of its own, or a Parquet table of their lines.
+A release is merged into TABLE, which starts with the clean table CLEAN (as
+``ingest-accidents`` writes it) when it does not exist yet.  Classifier jobs write a text
 run report under ``OUT/report``, append their metrics to ``OUT/metrics`` and
 set aside unparseable input under ``OUT/rejects``.  Repeat jobs append every
 run's rows (with its seed) to ``OUT/metrics`` and write ``OUT/summary``.
@@ -43,9 +48,11 @@ from pyspark.sql import functions as F
 
 from tabforge.plans import accidents as A
 from tabforge.plans import jobs as J
+from tabforge.plans import releases as R
 from tabforge.operators.summary import summarize_runs
 from tabforge.presets import DEFAULT_SEED, REPEAT_SEEDS
 from tabforge.session import materialize
+from tabforge.sources.accident_exports import accident_export_errors, parse_accident_exports, rejected_exports
 from tabforge.sources.accidents import ACCIDENT_SCHEMA, read_accident_csv
 from tabforge.sources.connection_lines import connection_line_errors, read_labeled_text
 from tabforge.sources.csv import write_headerless_csv
@@ -83,6 +90,24 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_labeled_text(spark, path)
 
 
+def load_exports(spark: SparkSession, exports: str, out: str, mode: str = "errorifexists") -> None:
+    """Write the accidents of CSV exports, the lines that cannot be read, and the files whose headers do not fit."""
+    lines = read_lines(spark, exports)
+    rejected_exports(lines).write.mode(mode).parquet(os.path.join(out, "rejected_files"))
+    accident_export_errors(lines).write.mode(mode).parquet(os.path.join(out, "rejects"))
+    parse_accident_exports(lines).write.mode(mode).parquet(os.path.join(out, "accidents"))
+
+
+def merge_exports(spark: SparkSession, exports: str, table: str, base: str | None = None) -> None:
+    """Merge CSV exports into an accident table; lines that cannot be merged go to ``TABLE/rejects``, one folder per release."""
+    exported = parse_accident_exports(read_lines(spark, exports))
+    release = R.release_accidents(exported)
+    if base:
+        R.start_table(spark.read.parquet(base).drop("start_year"), table)
+    R.write_release(R.merge_release(R.read_released(spark, table), release), table)
+    R.release_rejects(exported).write.parquet(os.path.join(table, "rejects", f"run={time.time_ns()}"))
+
+
 def run_tree(spark: SparkSession, lines_path: str, out: str, seed: int, mode: str = "errorifexists") -> None:
     start = time.perf_counter()
     lines = read_lines(spark, lines_path)
@@ -224,6 +249,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         p.add_argument("raw")
         p.add_argument("out")
         p.add_argument("--overwrite", action="store_true", help="replace outputs that already exist")
+    p = sub.add_parser("load-accident-exports")
+    p.add_argument("exports")
+    p.add_argument("out")
+    p.add_argument("--overwrite", action="store_true", help="replace outputs that already exist")
+    p = sub.add_parser("merge-accident-release")
+    p.add_argument("exports")
+    p.add_argument("table")
+    p.add_argument("--base", help="clean accident table that a new TABLE starts with")
     for name in ("tree-job", "logistic-job", "forest-job"):
         p = sub.add_parser(name)
         p.add_argument("input")
@@ -258,6 +291,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         raw = read_raw_accidents(spark, args.raw)
         A.accident_rejects(raw).write.mode(mode).parquet(os.path.join(args.out, "rejects"))
         A.write_clean_accidents(A.clean_accidents(raw), os.path.join(args.out, "clean"), mode)
+    elif args.command == "load-accident-exports":
+        load_exports(spark, args.exports, args.out, mode)
+    elif args.command == "merge-accident-release":
+        merge_exports(spark, args.exports, args.table, args.base)
     elif args.command == "tree-job":
         run_tree(spark, args.input, args.out, args.seed, mode)
     elif args.command == "logistic-job":
