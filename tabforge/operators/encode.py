@@ -49,7 +49,11 @@ def impute_group_mean(df: DataFrame, keys: Sequence[str], measures: Sequence[str
     Present values never change.  Rows with a null key are not filled (their
     NaN still becomes null), and a group without present values stays null.
     """
-    means = group_means(df, keys, measures, prefix="_fill_").drop("rows")
+    return fill_from_means(df, group_means(df, keys, measures, prefix="_fill_").drop("rows"), keys, measures)
+
+
+def fill_from_means(df: DataFrame, means: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Fill missing measures from a table of ``keys`` and one ``_fill_`` column per measure."""
     joined = join_lookup(df, means, on=list(keys), how="left")
     filled = {m: F.coalesce(nan_to_null(_q(m)), F.col(f"_fill_{m}")) for m in measures}
     return joined.withColumns(filled).drop(*[f"_fill_{m}" for m in measures])

@@ -25,7 +25,8 @@ from tabforge.functions import (
     severity_class,
     trim_to_null,
 )
-from tabforge.operators.encode import frequency_rank_encode, group_means, impute_group_mean
+from tabforge.operators.encode import fill_from_means, frequency_rank_encode, group_means, impute_group_mean
+from tabforge.operators.select import drop_null_rows
 from tabforge.operators.quantiles import exact_percentile_disc
 from tabforge.operators.profile import (
     cardinality_estimates,
@@ -570,26 +571,21 @@ def write_clean_accidents(clean: DataFrame, path: str, mode: str = "errorifexist
 # ---------------------------------------------------------------- severity training table
 
 
-def severity_training_table(raw: DataFrame) -> DataFrame:
-    """Numeric severity training table: 36 features, then the class text.
+SEVERITY_INPUTS = [
+    "airport_code", "distance_mi", "zipcode", "wind_direction", "weather_condition",
+    "side", "severity", *WEATHER_MEASURES, *KEPT_ROAD_FLAGS, *TWILIGHT_COLUMNS,
+]
+
+
+def severity_rows(accidents: DataFrame, means: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Accidents with all features of the severity table but a code for ``side``, and the columns ``keep``.
 
-    Steps: calendar parts (the job fails on an unparseable start time), the
-    airport-and-month fill of the weather measures, wind and weather flags,
-    road flags as doubles; drop rows with a null or NaN in a kept column;
-    postal code to integer (dropping rows without one); side as frequency
-    rank over the surviving rows; night flags; severity class.
+    ``accidents`` has the timestamp ``ts``; ``means`` is the fill table of the
+    weather measures.  Rows with a null or NaN in a kept column, or without a
+    postal code number, are dropped.
     """
-    used = [
-        "start_time", "airport_code", "distance_mi", "zipcode", "wind_direction", "weather_condition",
-        "side", "severity", *WEATHER_MEASURES, *KEPT_ROAD_FLAGS, *TWILIGHT_COLUMNS,
-    ]
-    raw = raw.select(*used)
-    ts = parse_wallclock("start_time")
-    checked = F.when(
-        ts.isNull(), F.raise_error(F.concat(F.lit("unparseable start_time: "), F.col("start_time")))
-    ).otherwise(ts)
-    df = raw.withColumn("ts", checked).withColumns(calendar_columns("ts"))
-    df = impute_group_mean(df, IMPUTATION_KEYS, WEATHER_MEASURES)
+    df = accidents.select(*keep, "ts", *SEVERITY_INPUTS).withColumns(calendar_columns("ts"))
+    df = fill_from_means(df, means, IMPUTATION_KEYS, WEATHER_MEASURES)
     df = df.withColumns(
         {
             **{k: v for k, v in wind_columns().items() if k != "wind"},
@@ -597,30 +593,43 @@ def severity_training_table(raw: DataFrame) -> DataFrame:
             **{c: bool_to_double(c) for c in KEPT_ROAD_FLAGS},
         }
     )
-    kept = [c for c in SEVERITY_FEATURES] + ["severity"]
-    df = df.select(*kept)
-    types = dict(df.dtypes)
-    present = F.lit(True)
-    for c in kept:
-        present = present & F.col(c).isNotNull()
-        if types[c] in ("double", "float"):
-            present = present & ~F.isnan(c)
-    df = df.where(present)
+    df = drop_null_rows(df.select(*keep, *SEVERITY_FEATURES, "severity"), [*SEVERITY_FEATURES, "severity"])
     df = df.withColumn("zipcode", leading_int("zipcode")).where(F.col("zipcode").isNotNull())
-    df = frequency_rank_encode(df, "side")
-    df = df.withColumns({**twilight_columns(), "severity": severity_class("severity")})
-    return df.select(
-        "distance_mi",
-        F.col("zipcode").cast("int"),
-        *WEATHER_MEASURES,
-        *[F.col(c).cast("double") for c in KEPT_ROAD_FLAGS],
-        *[F.col(c).cast("int") for c in TWILIGHT_COLUMNS],
-        F.col("side").cast("int"),
-        *CALENDAR_COLUMNS,
-        *WIND_FLAGS,
-        *WEATHER_KEYWORDS.keys(),
-        "severity",
+    return df.withColumns({**twilight_columns(), "severity": severity_class("severity")})
+
+
+def severity_columns() -> list[Column]:
+    """The 36 features and the class text, typed, in the order of the severity table."""
+    whole = {"zipcode", "side", *TWILIGHT_COLUMNS}
+    numeric = set(KEPT_ROAD_FLAGS)
+    kinds = lambda c: F.col(c).cast("int") if c in whole else F.col(c).cast("double") if c in numeric else F.col(c)
+    return [*[kinds(c).alias(c) for c in SEVERITY_FEATURES], F.col("severity")]
+
+
+def severity_training_table(raw: DataFrame) -> DataFrame:
+    """Numeric severity training table: 36 features, then the class text.
+
+    Steps: calendar parts, the airport-and-month fill of the weather measures,
+    wind and weather flags, road flags as doubles; drop rows with a null or NaN
+    in a kept column; postal code to integer (dropping rows without one); side
+    as frequency rank over the surviving rows; night flags; severity class.
+
+    An unparseable start time in any row, dropped or not, raises an error here.
+    The raw rows are read twice: for the weather means, along with the bad start
+    times, and for the surviving rows, which are written down to rank their sides.
+    """
+    rows = raw.select("start_time", *SEVERITY_INPUTS).withColumn("ts", parse_wallclock("start_time"))
+    groups = rows.withColumn("Month", F.month("ts")).groupBy(*IMPUTATION_KEYS).agg(
+        F.min(F.when(F.isnull("ts"), F.coalesce("start_time", F.lit("null")))).alias("bad"),
+        *[F.avg(nan_to_null(m)).alias(f"_fill_{m}") for m in WEATHER_MEASURES],
     )
+    groups = materialize(groups)
+    bad = groups.agg(F.min("bad")).first()[0]
+    if bad is not None:
+        raise ValueError(f"unparseable start_time: {bad}")
+    means = groups.drop("bad").where(" and ".join(f"{key} is not null" for key in IMPUTATION_KEYS))
+    surviving = materialize(severity_rows(rows, means))
+    return frequency_rank_encode(surviving, "side").select(*severity_columns())
 
 
 def accident_severity_prep(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -659,8 +659,8 @@ def _repeat(runs: Sequence[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, runs)
 
 
-def _per_seed(spark: SparkSession, fit, seeds: Sequence[int], parallelism: int) -> list:
-    """Run ``fit(seed)`` for every seed, up to ``parallelism`` fits at once.
+def run_concurrently(spark: SparkSession, fit, seeds: Sequence, parallelism: int = REPEAT_PARALLELISM) -> list:
+    """Run ``fit(seed)`` for every seed (or other setting), up to ``parallelism`` fits at once.
 
     Each fit is its own set of Spark jobs; submitting them from several driver
     threads lets the scheduler overlap them, as ``CrossValidator`` does with
@@ -682,7 +682,7 @@ def repeated_tree_metrics(
         wide = tree_split_metrics(fit_tree_job(examples, seed))
         return long_metrics(wide, TREE_JOB, seed, ["n_rows", "accuracy", "error"])
 
-    return _repeat(_per_seed(examples.sparkSession, one, seeds, parallelism))
+    return _repeat(run_concurrently(examples.sparkSession, one, seeds, parallelism))
 
 
 def repeated_holdout_tree(
@@ -705,7 +705,7 @@ def repeated_logistic_metrics(
     def one(seed: int) -> DataFrame:
         return logistic_metrics(fit_logistic_job(examples, seed))
 
-    return _repeat(_per_seed(examples.sparkSession, one, seeds, parallelism))
+    return _repeat(run_concurrently(examples.sparkSession, one, seeds, parallelism))
 
 
 def repeated_holdout_logistic(
@@ -724,7 +724,7 @@ def repeated_forest_metrics(
         return forest_metrics(fit_forest_job(data, seed, mode))
 
     data.with_features(data.base, mode)
-    return _repeat(_per_seed(data.base.sparkSession, one, seeds, parallelism))
+    return _repeat(run_concurrently(data.base.sparkSession, one, seeds, parallelism))
 
 
 def repeated_holdout_forest(
@@ -753,7 +753,7 @@ def forest_feature_importances(
         model = fit_forest_job(data, seed, "indexed").model
         return [(seed, i, SEVERITY_FEATURES[i], float(v)) for i, v in enumerate(model.featureImportances.toArray())]
 
-    rows = [r for part in _per_seed(spark, one, seeds, REPEAT_PARALLELISM) for r in part]
+    rows = [r for part in run_concurrently(spark, one, seeds, REPEAT_PARALLELISM) for r in part]
     table = spark.createDataFrame(rows, "seed bigint, slot int, feature string, value double")
     return summarize_runs(table, ["slot", "feature"]).select(
         "slot", "feature", "runs", F.col("mean").alias("mean_importance"), "sd", "min", "max"

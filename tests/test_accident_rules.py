@@ -28,6 +28,13 @@ def test_preparation_fails_on_an_unparseable_start_time(sample):
     assert ok.count() > 0
 
 
+def test_a_bad_start_time_counts_even_in_a_row_that_would_be_dropped(sample):
+    # Without airport and postal code the row would not reach the table; its time is made up for the test.
+    lost = sample.limit(1).withColumns({"start_time": F.lit("bad"), "airport_code": F.lit(None).cast("string"), "zipcode": F.lit(None).cast("string")})
+    with pytest.raises(ValueError, match="unparseable start_time: bad"):
+        severity_training_table(sample.union(lost))
+
+
 def test_ingest_rules_trim_nan_and_rejects(sample):
     ids = [r.id for r in sample.select("id").collect()]
     first, second = ids[0], ids[1]

@@ -9,6 +9,7 @@ import tempfile
 import pytest
 
 from tabforge.cli import main
+from tabforge.plans.releases import read_released
 from tabforge.sources.run_reports import parse_run_reports
 from tests.conftest import tables
 
@@ -68,6 +69,23 @@ def test_ingesting_the_same_input_again_leaves_the_same_table(spark):
     assert states[0] == states[1] and states[0][0]
 
 
+def test_exports_are_loaded_and_merged_once(spark):
+    out = tempfile.mkdtemp(prefix="tabforge-cli-")
+    folder = lambda name: os.path.join(out, name)
+    exports = os.path.join(tables("sf0.001"), "accident_export_lines.parquet")
+    main(["load-accident-exports", exports, folder("loaded")])
+    loaded = {t: spark.read.parquet(os.path.join(folder("loaded"), t)).count() for t in ("accidents", "rejects", "rejected_files")}
+    assert loaded["accidents"] > 0 and loaded["rejected_files"] == 1
+
+    main(["ingest-accidents", os.path.join(tables("sf0.001"), "accidents.parquet"), folder("ingested")])
+    main(["merge-accident-release", exports, folder("table"), "--base", os.path.join(folder("ingested"), "clean")])
+    state = lambda: sorted(map(str, read_released(spark, folder("table")).collect()))
+    first = state()
+    main(["merge-accident-release", exports, folder("table")])
+    assert state() == first and len(first) > spark.read.parquet(os.path.join(folder("ingested"), "clean")).count()
+    assert spark.read.parquet(os.path.join(folder("table"), "years")).select("release").distinct().count() == 2
+
+
 def test_repeat_and_stream_commands(spark):
     out = tempfile.mkdtemp(prefix="tabforge-cli-")
     lines = os.path.join(tables("sf0.001"), "connection_lines.parquet")
