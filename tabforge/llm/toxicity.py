@@ -1,8 +1,9 @@
 """Toxic spans by a linear-chain conditional random field.
 
 Labels mark whole documents, so words are labelled first: a word feature (the
-word, or its beginning) that toxic documents hold and others do not is an
-offence, and in toxic documents the words with such a feature are toxic.  On these
+word, or its beginning) that many toxic documents hold and others do not is an
+offence, and in toxic documents the words with such a feature are toxic.  Copies
+and near copies count once, so what a single copied text says is no offence.  On these
 labelled words a chain over the words of each line is trained.  Its
 forward-backward marginals give the probability that a word is toxic; together
 they decide the document's score, and runs of likely words are its spans.
@@ -21,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabforge.llm.near_dedup import shingle_counts
 from tabforge.llm.text import WORD_PATTERN, bounded_batches, encode_texts, steps, texts_of, words_of
 from tabforge.session import join_lookup, materialize
 
@@ -31,10 +33,16 @@ TRAINING_LINES = 10_000
 # Longer lines are trained on in pieces of so many words; scoring takes them whole.
 TRAINING_WORDS = 60
 MOST_FEATURES = 20_000
+# Share of the sample, by hash, that only the document curve is fitted on.
+CURVE_SHARE = 0.25
 PREFIXES = (4, 5, 6)
 # An offence is at least so many times likelier in toxic documents.
 LEAST_RATIO = 20.0
+# Texts that must hold it: so many, and this share of all toxic ones.
+LEAST_TEXTS, LEAST_SHARE = 3, 0.01
 STEPS, RATE, SHRINK = 150, 0.3, 0.01
+# Spreads shingle hashes over all 64 bits.
+HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass
@@ -155,6 +163,26 @@ def toxic_weight(p: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.log(np.diff(np.concatenate(([0.0], np.cumsum(p * p)))[starts]) + 0.01)
 
 
+def _one_of_each(sample: DataFrame) -> DataFrame:
+    """The sample with one text of each group of copies, near copies mostly included.
+
+    Texts that share the least hash of their five-word shingles are taken for copies.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in steps(batches):
+            shingles, _, starts = shingle_counts(texts_of(batch))
+            full = np.flatnonzero(np.diff(starts))
+            least = np.zeros(batch.num_rows, np.uint64)
+            if len(full):
+                least[full] = np.minimum.reduceat(shingles * HASH_FACTOR, starts[full])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(least.view(np.int64))], ["text", "toxic", "order", "least"])
+
+    marked = sample.transform(bounded_batches).mapInArrow(run, "text string, toxic long, order long, least long")
+    first = marked.groupBy("toxic", "least").agg(F.min(F.struct("order", "text")).alias("one"))
+    return materialize(first.select("one.text", "toxic", "one.order"))
+
+
 def _offences(sample: DataFrame) -> list[str]:
     """Word features that mark toxic documents of the sample."""
 
@@ -170,7 +198,7 @@ def _offences(sample: DataFrame) -> list[str]:
         *[F.sum(F.when(F.col("toxic") == v, F.col("n")).otherwise(0)).alias(f"n{v}") for v in (0, 1)]
     )
     ratio = (F.col("n1") / max(n.get(1, 0), 1)) / ((F.col("n0") + 0.5) / max(n.get(0, 0), 1))
-    return [r.feature for r in counts.where((F.col("n1") >= 3) & (ratio >= min(LEAST_RATIO, 2.0 * n.get(0, 0) / max(n.get(1, 0), 1)))).orderBy(F.desc("n1"), "feature").limit(MOST_FEATURES).collect()]
+    return [r.feature for r in counts.where((F.col("n1") >= max(LEAST_TEXTS, LEAST_SHARE * n.get(1, 0))) & (ratio >= min(LEAST_RATIO, 2.0 * n.get(0, 0) / max(n.get(1, 0), 1)))).orderBy(F.desc("n1"), "feature").limit(MOST_FEATURES).collect()]
 
 
 def _curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -187,18 +215,24 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """Learn from documents with a label (``labels``: ``doc_id, toxic``); ids with differing labels and nulls are left out.
 
     At most ``DOCUMENTS_PER_CLASS`` documents of each class are used, picked by a
-    hash of their ids.  Without labels of both kinds nothing is toxic.
+    hash of their ids.  Without labels of both kinds nothing is toxic.  The curve
+    from marginals to scores is fitted on texts that the features were not chosen from.
     """
     clean = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("most"))
     clean = clean.where("toxic = most and toxic in (0, 1)").select("doc_id", "toxic", F.xxhash64("doc_id").alias("order"))
     picked = [clean.where(F.col("toxic") == v).orderBy("order", "doc_id").limit(DOCUMENTS_PER_CLASS) for v in (0, 1)]
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    sample = materialize(join_lookup(rows, picked[0].union(picked[1]), ["doc_id"], "inner").select("text", "toxic", "order"))
-    offences = _offences(sample)
+    sample = materialize(join_lookup(rows, picked[0].union(picked[1]), ["doc_id"], "inner").select("text", F.col("toxic").cast("long").alias("toxic"), "order"))
+    sample = _one_of_each(sample)
+    for_curve = F.pmod(F.xxhash64(F.lit("curve"), "order"), F.lit(1000)) < 1000 * CURVE_SHARE
+    learned, judged = sample.where(~for_curve), sample.where(for_curve)
+    offences = _offences(learned)
     if not offences:
         return ToxicityModel({}, -10.0, np.zeros(3), (-3.0, 0.0))
 
-    lines = sample.select("toxic", "order", F.explode(F.split("text", "\n")).alias("line"))
+    # Pieces of lines, so that no long line reaches the driver.
+    pieces = F.regexp_extract_all("text", F.lit(rf"(?:[^\s]{{1,100}}[^\S\n]*){{1,{TRAINING_WORDS}}}"), F.lit(0))
+    lines = learned.select("toxic", "order", F.explode(pieces).alias("line"))
     per_class = [lines.where(F.col("toxic") == v).orderBy(F.xxhash64("order", "line")).limit(TRAINING_LINES // 2) for v in (0, 1)]
     chosen = per_class[0].union(per_class[1]).collect()
     known = set(offences)
@@ -213,7 +247,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         for batch in steps(batches):
             yield pa.RecordBatch.from_pydict({"x": toxic_weight(*word_marginals(texts_of(batch), shared.value)), "y": batch.column(1).cast(pa.float64())})
 
-    points = sample.select("text", "toxic").transform(bounded_batches).mapInArrow(run, "x double, y double").toPandas()
+    points = judged.select("text", "toxic").transform(bounded_batches).mapInArrow(run, "x double, y double").toPandas()
     model.curve = _curve(points.x.to_numpy(), points.y.to_numpy())
     return model
 

@@ -64,6 +64,17 @@ def test_finds_toxic_documents_and_their_words(spark, table):
     assert toxicity(docs.limit(0), model).count() == 0
 
 
+def test_words_of_one_copied_text_are_no_offence(spark, table):
+    random.seed(8)
+    plain = ["p" + "".join(random.choices("aeioulmnr", k=5)) for _ in range(400)]
+    rare = ["q" + "".join(random.choices("aeioulmnr", k=5)) for _ in range(40)]
+    copied = " ".join(rare) + " badword"
+    texts = [" ".join(random.choices(plain, k=40) + ["badword"] * (i % 4 == 0)) for i in range(200)] + [copied, copied + " " + plain[0]] * 5
+    labels = spark.createDataFrame([(i + 1, int(i % 4 == 0 or i >= 200)) for i in range(len(texts))], "doc_id long, toxic int")
+    model = train_toxicity(table(texts), labels)
+    assert "badword" in model.features and not any(f.startswith("q") for f in model.features)
+
+
 def test_nothing_is_toxic_without_labels(spark, table):
     docs = table(["a b", None])
     model = train_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
