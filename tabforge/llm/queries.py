@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabforge.llm import decontamination, licenses, line_dedup, mixing, near_dedup, quality, token_files, toxicity, vptree
-from tabforge.session import scratch_path
+from tabforge.llm import decontamination, finding_labels, licenses, line_dedup, mixing, near_dedup, quality, secrets, token_files, toxicity, vptree
+from tabforge.session import materialize, scratch_path
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
@@ -21,6 +21,14 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every candidate of every document with the forest's verdict; a fifth of the documents is held out from training."""
+    docs = _table(spark, folder, "documents")
+    candidates = materialize(secrets.find_candidates(docs, secrets.language_statistics(docs)))
+    findings = finding_labels.labelled(candidates.where("crc32(cast(doc_id as string)) % 5 <> 0"))
+    return secrets.judge_candidates(candidates, secrets.train_forest(findings))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth vector, exactly."""
     vectors = _table(spark, folder, "embeddings")

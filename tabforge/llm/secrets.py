@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,9 @@ from tabforge.llm.merging import merged_arrays
 from tabforge.llm.text import bounded_batches, encode_texts, hash_words, steps, texts_of
 from tabforge.session import materialize
 
-# A run of 16 key characters with a digit, or of 24 without one.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.-])(?:(?=[A-Za-z+/_.-]{0,64}[0-9])[A-Za-z0-9+/_.-]{16,}|[A-Za-z+/_.-]{24,})")
+# A whole run of key characters is a candidate from 16 characters on with a digit, from 24 on without one.
+KEY_RUN = re.compile(r"[A-Za-z0-9+/_.-]{16,}")
+LEAST_WITHOUT_DIGIT = 24
 # The end of a name that holds a credential, in lower case.
 CREDENTIAL_NAME = (
     r"(?:token|passw(?:or)?d|passphrase|pwd|secret|credential|bearer"
@@ -58,7 +60,8 @@ def _slot(word: str) -> int:
 
 def candidate_spans(text: str) -> list[tuple[int, int]]:
     """Start and end of each candidate in ``text``, in order."""
-    found = {m.span() for m in CANDIDATE.finditer(text)}
+    has_digit = re.compile("[0-9]").search
+    found = {m.span() for m in KEY_RUN.finditer(text) if m.end() - m.start() >= LEAST_WITHOUT_DIGIT or has_digit(text, *m.span())}
     at = 0
     while sign := ASSIGNMENT.search(text, at):
         at = sign.end()
@@ -153,18 +156,36 @@ def find_candidates(docs: DataFrame, statistics: np.ndarray, id_col: str = "doc_
     )
 
 
-def train_forest(labelled: DataFrame) -> RandomForestClassificationModel:
-    """Fit the forest on labelled findings: ``features`` and ``secret`` (0 or 1), at most ``TRAINING_FINDINGS`` by hash."""
+@dataclass
+class Verdicts:
+    """A fitted forest or, where findings of both labels were missing, the one score that every candidate gets."""
+
+    forest: RandomForestClassificationModel | None
+    score: float
+
+
+def train_forest(labelled: DataFrame) -> Verdicts:
+    """Fit the forest on labelled findings: ``features`` and ``secret`` (0 or 1), at most ``TRAINING_FINDINGS`` by hash.
+
+    Repeated findings count as often as they occur.  Findings of one label only
+    give every candidate that label, none at all a score of 0.5, so that
+    nothing is taken for a false positive without a reason.
+    """
     rows = labelled.where("secret in (0, 1)").orderBy(F.xxhash64("features"), "secret").limit(TRAINING_FINDINGS)
     rows = materialize(rows.select(array_to_vector("features").alias("vector"), F.col("secret").cast("double").alias("label")))
+    share = rows.agg(F.avg("label")).first()[0]
+    if share in (None, 0.0, 1.0):
+        return Verdicts(None, 0.5 if share is None else share)
     forest = RandomForestClassifier(
         featuresCol="vector", labelCol="label", numTrees=TREES, maxDepth=DEPTH, maxBins=NEIGHBOUR_SLOTS, seed=SEED
     )
-    return forest.fit(rows)
+    return Verdicts(forest.fit(rows), share)
 
 
-def judge_candidates(candidates: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
+def judge_candidates(candidates: DataFrame, verdicts: Verdicts) -> DataFrame:
     """``(doc_id, start, end, score, secret)``: the probability that each candidate is a secret, and the verdict."""
-    scored = forest.transform(candidates.withColumn("vector", array_to_vector("features")))
-    score = vector_to_array("probability")[1]
+    score, scored = F.lit(verdicts.score), candidates
+    if verdicts.forest:
+        scored = verdicts.forest.transform(candidates.withColumn("vector", array_to_vector("features")))
+        score = vector_to_array("probability")[1]
     return scored.select("doc_id", "start", "end", score.alias("score"), (score >= 0.5).alias("secret"))

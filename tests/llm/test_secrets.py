@@ -41,3 +41,19 @@ def test_short_values_of_credentials_are_candidates(table):
     found = find_candidates(docs, language_statistics(docs)).collect()
     assert sorted(r.value for r in found) == sorted(v for values in texts.values() for v in values)
     assert all(f == f for r in found for f in r.features)
+
+
+def test_long_keys_are_found_whole():
+    # Made up for this test: the first digit is the 71st character.
+    key = "k" * 70 + "1" + "b" * 9
+    assert candidate_spans(f"see {key} there") == [(4, 84)]
+    assert candidate_spans("a" * 23 + " " + "b" * 24) == [(24, 48)]
+
+
+def test_without_labels_of_both_kinds_all_candidates_score_alike(table):
+    docs = table(["see 0a1B2c3D4e5F6a7B8c9D here", None, ""])
+    found = find_candidates(docs, language_statistics(docs))
+    for labels, score in (("null", 0.5), ("0", 0.0), ("1", 1.0)):
+        verdicts = train_forest(found.selectExpr("*", f"cast({labels} as int) as secret"))
+        assert [(r.score, r.secret) for r in judge_candidates(found, verdicts).collect()] == [(score, score >= 0.5)]
+    assert judge_candidates(found.limit(0), train_forest(found.limit(0).selectExpr("*", "1 as secret"))).count() == 0
