@@ -20,6 +20,19 @@ from pyspark.sql import functions as F
 ROWS_PER_RANGE = 2_000_000
 
 
+def range_cuts(df: DataFrame, column: str, ranges: int, shift: float = 0.0) -> list[float]:
+    """Values that cut ``df`` into about ``ranges`` ranges of equally many rows; ``shift`` moves them by a share of a range."""
+    shares = [(i - shift) / ranges for i in range(1, ranges + 1) if 0 < i - shift < ranges]
+    return sorted(set(df.approxQuantile(column, shares, 0.1 / ranges))) if ranges > 1 else []
+
+
+def in_ranges(df: DataFrame, column: str, cuts: Sequence[float], out: str = "range") -> DataFrame:
+    """Add the number of the range between ``cuts`` that a value lies in, from 0."""
+    if not cuts:
+        return df.withColumn(out, F.lit(0.0))
+    return Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=column, outputCol=out).transform(df)
+
+
 def running_totals(
     df: DataFrame,
     order: str,
