@@ -7,6 +7,8 @@
     python -m tabforge.cli tree-job LINES OUT [--seed N]
     python -m tabforge.cli logistic-job LINES OUT [--seed N]
     python -m tabforge.cli forest-job PREPARED_CSV OUT [--seed N] [--mode indexed|scaled|pca|scaled_pca]
+    python -m tabforge.cli save-severity-forest CLEAN MODEL --before YEAR [--seed N]
+    python -m tabforge.cli predict-severity CLEAN MODEL OUT --year YEAR
     python -m tabforge.cli repeat-tree-job LINES OUT [--seeds 1,2,...]
     python -m tabforge.cli repeat-logistic-job LINES OUT [--seeds 1,2,...]
     python -m tabforge.cli repeat-forest-job PREPARED_CSV OUT [--seeds 1,2,...]
@@ -49,6 +51,7 @@ from pyspark.sql import functions as F
 from tabforge.plans import accidents as A
 from tabforge.plans import jobs as J
 from tabforge.plans import releases as R
+from tabforge.plans.severity_forest import fit_severity_forest, predict_severity, report_predictions
 from tabforge.operators.summary import summarize_runs
 from tabforge.presets import DEFAULT_SEED, REPEAT_SEEDS
 from tabforge.session import materialize
@@ -275,6 +278,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     p.add_argument("input")
     p.add_argument("model")
     p.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    p = sub.add_parser("save-severity-forest")
+    p.add_argument("clean")
+    p.add_argument("model")
+    p.add_argument("--before", type=int, required=True, help="learn from accidents of earlier years only")
+    p.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    p = sub.add_parser("predict-severity")
+    p.add_argument("clean")
+    p.add_argument("model")
+    p.add_argument("out")
+    p.add_argument("--year", type=int, required=True)
     for name in STREAMS:
         p = sub.add_parser(f"stream-{name}")
         p.add_argument("source")
@@ -303,6 +316,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         run_forest(spark, args.input, args.out, args.seed, args.mode, mode)
     elif args.command == "save-scoring-model":
         SC.save_run(J.fit_logistic_job(J.connection_examples(read_lines(spark, args.input)), args.seed), args.model)
+    elif args.command == "save-severity-forest":
+        fit_severity_forest(spark.read.parquet(args.clean).where(F.year("start_time") < args.before), args.model, args.seed)
+    elif args.command == "predict-severity":
+        predict_severity(spark.read.parquet(args.clean).where(F.year("start_time") == args.year), args.model).write.parquet(os.path.join(args.out, "predictions"))
+        report_predictions(spark.read.parquet(os.path.join(args.out, "predictions")), os.path.join(args.out, "report"))
     elif args.command.startswith("repeat-"):
         seeds = [int(x) for x in args.seeds.split(",") if x.strip()]
         kind = args.command[len("repeat-"):-len("-job")]

@@ -21,7 +21,7 @@ def table_version(spark: SparkSession, tables_dir: str, table: str) -> int:
 
 
 def _release(value: object) -> None:
-    for held in (value, getattr(value, "base", None), getattr(value, "scored", None)):
+    for held in (value, *[getattr(value, name, None) for name in ("base", "scored", "train_counts")]):
         if isinstance(held, DataFrame):
             held.unpersist()
     if hasattr(value, "release"):

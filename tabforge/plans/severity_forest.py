@@ -17,6 +17,7 @@ from tabforge.operators.models import random_forest
 from tabforge.plans.accidents import IMPUTATION_KEYS, accident_ingest, severity_columns, severity_rows
 from tabforge.presets import DEFAULT_SEED, FOREST_MAX_CATEGORIES, SEVERITY_FEATURES, WEATHER_MEASURES
 from tabforge.session import join_lookup, materialize, scratch_path
+from tabforge.sources.run_reports import write_run_report
 
 DEFAULT_YEAR = 2021
 
@@ -71,9 +72,21 @@ def prediction_metrics(predicted: DataFrame) -> DataFrame:
     return split_metrics(class_metrics(confusion_counts(both, "severity_class", "predicted_class"))).drop("split")
 
 
+def report_predictions(predicted: DataFrame, folder: str) -> None:
+    """Write accuracy, weighted recall and weighted precision of predicted accidents as a text report."""
+    found = prediction_metrics(predicted).first()
+    names = {"accuracy": "Accuracy", "error": "Error", "weighted_recall": "Recall", "weighted_precision": "Precision"}
+    write_run_report(predicted.sparkSession, [f"{text} = {found[name] if found else None}" for name, text in names.items()], folder)
+
+
 def severity_forest_next_year(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Severity of a year's accidents, predicted by a forest that learned from all years before."""
+    """Severity of a year's accidents, predicted by a forest that learned from all years before.
+
+    Model and report are saved in the checkpoint folder.
+    """
     clean = accident_ingest(spark, tables_dir)
     path = scratch_path(spark, "severity-forest")
     fit_severity_forest(clean.where(F.year("start_time") < year), path, seed)
-    return predict_severity(clean.where(F.year("start_time") == year), path)
+    predicted = materialize(predict_severity(clean.where(F.year("start_time") == year), path))
+    report_predictions(predicted, os.path.join(path, "report"))
+    return predicted

@@ -78,6 +78,12 @@ def test_exports_are_loaded_and_merged_once(spark):
     assert loaded["accidents"] > 0 and loaded["rejected_files"] == 1
 
     main(["ingest-accidents", os.path.join(tables("sf0.001"), "accidents.parquet"), folder("ingested")])
+    clean = os.path.join(folder("ingested"), "clean")
+    main(["save-severity-forest", clean, folder("forest"), "--before", "2021"])
+    main(["predict-severity", clean, folder("forest"), folder("predicted"), "--year", "2021"])
+    report = "".join(r.value for r in spark.read.text(os.path.join(folder("predicted"), "report")).collect())
+    assert "Accuracy = 0." in report and spark.read.parquet(os.path.join(folder("predicted"), "predictions")).count() > 0
+
     main(["merge-accident-release", exports, folder("table"), "--base", os.path.join(folder("ingested"), "clean")])
     state = lambda: sorted(map(str, read_released(spark, folder("table")).collect()))
     first = state()
