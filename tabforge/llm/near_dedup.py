@@ -19,11 +19,10 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.llm.components import connected_components
-from tabforge.llm.line_dedup import add, holds, merge_filters
 from tabforge.llm.merging import merged_arrays
 from tabforge.llm.text import bounded_batches, encode_texts, hash_words, steps, texts_of
 from tabforge.session import join_lookup, materialize
@@ -40,10 +39,12 @@ IDF_SHARE = 0.25
 # one in 100,000 such pairs differs in more than this.
 MAX_UNLIKE_MARKS = 18
 
-# In buckets of more texts than this, a bound rules pairs out before they are formed.
-CROWDED = 64
-# Bytes of the filter of shingles that crowded buckets hold twice.
-SEEN_BYTES = 1 << 23
+# Each text's shingles toggle the bits of two maps of this many 64-bit numbers:
+# one for common shingles, one for those that weigh at least RARE_WEIGHT.
+MAP_LONGS = 16
+RARE_WEIGHT = 1 + 0.8 * IDF_SHARE
+# Texts still apart in a bucket meet about this many of its texts, then the square of it, and so on to all.
+MEETINGS = 64
 
 _ELEMENT_BITS = 44
 _BLOCK = 1 << 15
@@ -139,8 +140,24 @@ def samples(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np
     return out
 
 
+def toggled_bits(shingles: np.ndarray, starts: np.ndarray, by_slot: np.ndarray) -> np.ndarray:
+    """Two bit maps for each run of distinct shingles, each of which toggles one bit of one map.
+
+    The maps of two texts differ in no more bits than the texts differ in shingles.
+    """
+    maps = np.zeros((len(starts) - 1) * 2 * MAP_LONGS, np.uint64)
+    rare = by_slot[(shingles % np.uint64(FREQUENCY_SLOTS)).astype(np.int64)] >= RARE_WEIGHT
+    at = (np.repeat(np.arange(len(starts) - 1), np.diff(starts)) * 2 + rare) * MAP_LONGS
+    at += (shingles >> np.uint64(6) & np.uint64(MAP_LONGS - 1)).astype(np.int64)
+    np.bitwise_xor.at(maps, at, np.uint64(1) << (shingles & np.uint64(63)))
+    return maps
+
+
 def sketches(docs: DataFrame, by_slot: np.ndarray) -> DataFrame:
-    """``(node, bands, mark0, mark1)`` for each row of ``(node, text)`` whose text has words."""
+    """``(node, bands, mark0, mark1, total, bits)`` for each row of ``(node, text)`` whose text has words.
+
+    ``total`` is the weight of its shingles, ``bits`` their map, see :func:`toggled_bits`.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(by_slot)
     bit = np.uint64(1) << np.arange(SAMPLES, dtype=np.uint64)
 
@@ -150,22 +167,28 @@ def sketches(docs: DataFrame, by_slot: np.ndarray) -> DataFrame:
             full = np.flatnonzero(np.diff(starts))
             if not len(full):
                 continue
-            marks = samples(shingles, weigh(shingles, counts, shared.value), np.append(starts[full], starts[-1]))
+            starts = np.append(starts[full], starts[-1])
+            weights = weigh(shingles, counts, shared.value)
+            marks = samples(shingles, weights, starts)
             bands = np.zeros((len(full), BANDS), np.uint64)
             for k in range(BAND_SAMPLES):
                 bands = (bands ^ marks[:, k::BAND_SAMPLES]) * _MIX
                 bands ^= bands >> np.uint64(32)
             bands = (bands + np.arange(BANDS, dtype=np.uint64)) * _MIX2
+            lists = lambda x, width: pa.ListArray.from_arrays(np.arange(0, x.size + 1, width, dtype=np.int32), x.view(np.int64).ravel())
             yield pa.RecordBatch.from_pydict(
                 {
                     "node": batch.column(0).take(pa.array(full)),
-                    "bands": pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.view(np.int64).ravel()),
+                    "bands": lists(bands, BANDS),
                     "mark0": ((marks & 1) * bit).sum(1, dtype=np.uint64).view(np.int64),
                     "mark1": ((marks >> 1 & 1) * bit).sum(1, dtype=np.uint64).view(np.int64),
+                    "total": np.add.reduceat(weights.astype(float), starts[:-1]),
+                    "bits": lists(toggled_bits(shingles, starts, shared.value), 2 * MAP_LONGS),
                 }
             )
 
-    return docs.select("node", "text").transform(bounded_batches).mapInArrow(run, "node binary, bands array<long>, mark0 long, mark1 long")
+    columns = "node binary, bands array<long>, mark0 long, mark1 long, total double, bits array<long>"
+    return docs.select("node", "text").transform(bounded_batches).mapInArrow(run, columns)
 
 
 def _similar(by_slot) -> Callable:
@@ -202,34 +225,27 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, by_slot: np.ndarray) -> Dat
     )
 
 
-def shared_weights(texts: DataFrame, by_slot: np.ndarray) -> DataFrame:
-    """``(node, total, held)``: the weight of each text, and of its shingles that another of these texts may hold.
+def may_be_similar(p: str, q: str) -> Column:
+    """Whether the maps of the rows aliased ``p`` and ``q`` allow a similarity of 0.8; never false for such a pair.
 
-    Two texts have no more in common than the smaller ``held``.  In a large
-    group of loosely edited copies this proves most of them to be far from all others.
+    Each bit in which they differ stands for a shingle that only one of them holds, of
+    weight 1 or, in the second map, ``RARE_WEIGHT`` at least.
     """
+    unlike = lambda first: " + ".join(f"bit_count({p}.bits[{i}] ^ {q}.bits[{i}])" for i in range(first, first + MAP_LONGS))
+    return F.expr(f"{unlike(0)} + {RARE_WEIGHT}D * ({unlike(MAP_LONGS)}) <= {(1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY)}D * ({p}.total + {q}.total) + 1e-3D")
 
-    def build(batches):
-        seen = np.zeros((2, SEEN_BYTES), np.uint8)
-        for batch in steps(batches):
-            hashes, counts = np.unique(shingle_counts(texts_of(batch))[0] * _MIX, return_counts=True)
-            add(seen[1], hashes[(counts > 1) | holds(seen[0], hashes)])
-            add(seen[0], hashes)
-        return seen
-
-    twice = merged_arrays(texts.select("text"), build, merge_filters)[1]
-    shared = texts.sparkSession.sparkContext.broadcast((twice, by_slot))
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in steps(batches):
-            shingles, counts, starts = shingle_counts(texts_of(batch))
-            weights = weigh(shingles, counts, shared.value[1]).astype(float)
-            sums = lambda w: np.diff(np.concatenate(([0.0], np.cumsum(w)))[starts])
-            yield pa.RecordBatch.from_pydict(
-                {"node": batch.column(0), "total": sums(weights), "held": sums(weights * holds(shared.value[0], shingles * _MIX))}
-            )
+def reached(links: DataFrame) -> DataFrame:
+    """``(node, label)``: the smallest node within three links of each.
 
-    return texts.select("node", "text").transform(bounded_batches).mapInArrow(run, "node binary, total double, held double")
+    Nodes of one label are connected; connected ones may still differ in it.
+    """
+    both = links.select("a", "b").union(links.select("b", "a"))
+    found = both.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("label"))
+    for _ in range(2):
+        beyond = both.join(found.select(F.col("node").alias("b"), "label"), "b").groupBy(F.col("a").alias("node"))
+        found = beyond.agg(F.min("label").alias("label"))
+    return found.select("node", F.least("node", "label").alias("label"))
 
 
 def _with_nodes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -250,45 +266,33 @@ def _classes(rows: DataFrame) -> DataFrame:
         F.min(F.struct(F.xxhash64("node", "bucket").alias("order"), "node", "mark0", "mark1")).alias("hub"),
     )
     shared = materialize(members.join(first.where("n > 1").select("bucket", "hub"), "bucket"))
-    alike = lambda a, b: F.expr(
-        f"bit_count(({a}.mark0 ^ {b}.mark0) | ({a}.mark1 ^ {b}.mark1)) <= {MAX_UNLIKE_MARKS}"
-    )
-    to_hub = shared.alias("m").where(F.col("node") != F.col("hub.node")).where(alike("m", "hub"))
-    pair = [F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")]
-    pairs = to_hub.select(F.col("m.node").alias("x"), F.col("hub.node").alias("y")).select(*pair).distinct()
-    links = similar_pairs(materialize(pairs), rows, by_slot)
+    alike = F.expr(f"bit_count((mark0 ^ hub.mark0) | (mark1 ^ hub.mark1)) <= {MAX_UNLIKE_MARKS}")
+    pair = lambda a, b: [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+    pairs = materialize(shared.where(F.col("node") != F.col("hub.node")).where(alike).select(*pair("node", "hub.node")).distinct())
+    links = similar_pairs(pairs, rows, by_slot)
+
+    # Texts of one bucket that no chain of links has joined yet.
+    rest = shared.select("node", "bucket").join(sketched.select("node", "total", "bits"), "node")
+    near = (F.col("p.bucket") == F.col("q.bucket")) & (F.col("p.label") != F.col("q.label")) & may_be_similar("p", "q")
+    meetings = MEETINGS
+    while True:
+        rest = rest.select("node", "bucket", "total", "bits").join(reached(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
+        sizes = rest.groupBy("bucket", "label").agg(F.count("*").alias("n")).groupBy("bucket")
+        sizes = sizes.agg(F.sum("n").alias("n"), F.max_by("label", F.struct("n", "label")).alias("most"), F.count("*").alias("labels"))
+        rest = materialize(rest.join(sizes.where("labels > 1").drop("labels"), "bucket"))
+        # Of two texts with different labels, one at least has not the label that most have.
+        # Texts of small hashes are met in all of their buckets, so the same pairs come up again.
+        met = rest.where(F.shiftrightunsigned(F.xxhash64("node"), 11) * 2.0**-53 * F.col("n") < meetings)
+        new = rest.where("label <> most").alias("p").join(met.alias("q"), near)
+        new = materialize(new.select(*pair("p.node", "q.node")).distinct().join(pairs, ["a", "b"], "left_anti"))
+        if not new.isEmpty():
+            pairs = pairs.union(new)
+            links = materialize(links.union(similar_pairs(new, rows, by_slot)))
+        if rest.where(F.col("n") > meetings).isEmpty():
+            break
+        meetings *= MEETINGS
     found = connected_components(links)
 
-    # Texts of one bucket that no link has joined yet.
-    place = lambda members: members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = place(shared.drop("hub"))
-    apart = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    rest = materialize(placed.join(apart.select("bucket"), "bucket"))
-    crowded = rest.join(rest.groupBy("bucket").count().where(F.col("count") > CROWDED), "bucket").select("node").distinct()
-    crowd = materialize(join_lookup(rows, crowded, ["node"], "left_semi").dropDuplicates(["node"]))
-    rest = materialize(rest.join(shared_weights(crowd, by_slot), "node", "left"))
-    enough = (1 + MIN_SIMILARITY) * F.least("p.held", "q.held") >= MIN_SIMILARITY * (F.col("p.total") + F.col("q.total")) - 1e-3
-    near = (F.col("p.component") != F.col("q.component")) & alike("p", "q") & (F.isnull("p.held") | F.isnull("q.held") | enough)
-    # The text with the least of its own is the centre of a crowded bucket and joins most of the rest.
-    centre = rest.where("held is not null").groupBy("bucket").agg(F.max_by(F.struct(*rest.columns), F.col("held") / F.col("total")).alias("q"))
-    to_centre = rest.alias("p").join(centre.select("q.*").alias("q"), (F.col("p.bucket") == F.col("q.bucket")) & near)
-    central = materialize(to_centre.select(F.col("p.node").alias("x"), F.col("q.node").alias("y")).select(*pair).distinct())
-    if not central.isEmpty():
-        links = materialize(links.union(similar_pairs(central, rows, by_slot)))
-        pairs = pairs.union(central)
-        found = connected_components(links)
-        rest = materialize(place(rest.drop("component")))
-    open_pairs = (
-        rest.alias("p").join(rest.alias("q"), (F.col("p.bucket") == F.col("q.bucket")) & (F.col("p.node") < F.col("q.node")) & near)
-        .select(F.col("p.node").alias("x"), F.col("q.node").alias("y")).select(*pair).distinct()
-        .join(pairs, ["a", "b"], "left_anti")
-    )
-    open_pairs = materialize(open_pairs)
-    if not open_pairs.isEmpty():
-        more = similar_pairs(open_pairs, rows, by_slot)
-        if not more.isEmpty():
-            found = connected_components(links.union(more))
-
     # Texts of marks only have no sketch, but their copies share a node all the same.
     copies = rows.where("text <> ''").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     grouped = copies.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -310,9 +314,10 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     Each bucket of a band first links its texts to one of them, another one in
     each band, so a group of n near copies costs n comparisons and not n
-    squared.  Only texts that share a bucket and are still apart after that are
-    compared with one another, so no link is lost to the choice of the first text;
-    in crowded buckets only those that can be alike, see :func:`shared_weights`.
+    squared.  Texts that share a bucket and are still apart after that meet a
+    sample of it, those yet apart a larger one, and the last ones all of it, so no
+    link is lost to the choice of the first text.  Only pairs whose bit maps allow
+    the similarity are formed, see :func:`may_be_similar`.
     """
     rows = _with_nodes(docs, id_col, text_col)
     known = _classes(rows).select("node", "class_id", "class_rows")

@@ -2,8 +2,11 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from tabforge.llm import near_dedup
 from tabforge.llm.near_dedup import near_duplicate_classes, without_near_duplicates
 
 random.seed(9)
@@ -80,3 +83,31 @@ def test_empty_table(table):
     docs = table(["x"]).limit(0)
     assert near_duplicate_classes(docs).count() == 0
     assert without_near_duplicates(docs).count() == 0
+
+
+def test_bit_maps_never_differ_more_than_the_texts(texts):
+    chosen = [t or "" for t in texts if t != "..."]
+    elements, _, starts = near_dedup.shingle_counts(pa.array(chosen))
+    weights = np.where(np.arange(near_dedup.FREQUENCY_SLOTS) % 3, 1.0, 1.25)
+    maps = near_dedup.toggled_bits(elements, starts, weights).reshape(len(chosen), -1)
+    sets = [set(elements[a:b].tolist()) for a, b in zip(starts, starts[1:], strict=False)]
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            assert np.bitwise_count(maps[i] ^ maps[j]).sum() <= len(a ^ b)
+
+
+def test_a_crowd_of_loose_copies_forms_few_pairs(table, monkeypatch):
+    """Most of 2,000 edited copies are too far from each other for a link; the number of pairs compared stays low."""
+    base = text()
+    compared = []
+    similar_pairs = near_dedup.similar_pairs
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return similar_pairs(pairs, *rest)
+
+    monkeypatch.setattr(near_dedup, "similar_pairs", counted)
+    crowd = [edited(base, (1, 4, 5, 6, 7)[i % 5]) for i in range(2000)]
+    classes = near_duplicate_classes(table(crowd)).collect()
+    assert sum(compared) < 20 * len(crowd)
+    assert max(r.class_rows for r in classes) >= 400
