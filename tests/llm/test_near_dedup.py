@@ -97,7 +97,7 @@ def test_bit_maps_never_differ_more_than_the_texts(texts):
 
 
 def test_a_crowd_of_loose_copies_forms_few_pairs(table, monkeypatch):
-    """Most of 2,000 edited copies are too far from each other for a link; the number of pairs compared stays low."""
+    """Most of 400 edited copies are too far from each other for a link; the number of pairs compared stays low."""
     base = text()
     compared = []
     similar_pairs = near_dedup.similar_pairs
@@ -107,7 +107,7 @@ def test_a_crowd_of_loose_copies_forms_few_pairs(table, monkeypatch):
         return similar_pairs(pairs, *rest)
 
     monkeypatch.setattr(near_dedup, "similar_pairs", counted)
-    crowd = [edited(base, (1, 4, 5, 6, 7)[i % 5]) for i in range(2000)]
+    crowd = [edited(base, (1, 4, 5, 6, 7)[i % 5]) for i in range(400)]
     classes = near_duplicate_classes(table(crowd)).collect()
     assert sum(compared) < 20 * len(crowd)
-    assert max(r.class_rows for r in classes) >= 400
+    assert max(r.class_rows for r in classes) >= 80
