@@ -173,3 +173,13 @@ def test_seeded_split_follows_the_rows_alone(spark):
     assert len(sides(df)) == 100 and {s for _, s in sides(df)} == {"train", "test"}
     assert sides(df.repartition(1)) == sides(df.repartition(4, "k")) == sides(df)
     assert sides(df, 8) != sides(df)
+
+
+def test_class_metrics_read_the_scored_rows_once(spark, tmp_path):
+    rows = [("test", 0.0, 0.0), ("test", 0.0, 3.0), ("test", 1.0, 0.0), ("train", 1.0, 1.0)]
+    spark.createDataFrame(rows, "split string, label double, prediction double").write.parquet(str(tmp_path / "scored"))
+    table = class_metrics(confusion_counts(spark.read.parquet(str(tmp_path / "scored")), "label", "prediction"))
+    assert table._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+    found = {(r.split, r["class"]): (r.support, r.predicted, r.correct, r.recall, r.precision) for r in table.collect()}
+    # Class 3 is predicted but never true, so it has no row.
+    assert found == {("test", 0.0): (2, 2, 1, 0.5, 0.5), ("test", 1.0): (1, 0, 0, 0.0, 0.0), ("train", 1.0): (1, 1, 1, 1.0, 1.0)}
