@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tabforge.plans.accidents import accident_rejects, clean_accidents, severity_training_table
-from tabforge.presets import SEVERITY_FEATURES
+from tabforge.functions.datetime import parse_wallclock
+from tabforge.plans.accidents import accident_rejects, clean_accidents, severity_rows, severity_training_table
+from tabforge.presets import SEVERITY_FEATURES, WEATHER_MEASURES
 from tabforge.sources.accidents import read_accidents
 from tests.conftest import tables
 
@@ -56,3 +57,12 @@ def test_ingest_rules_trim_nan_and_rejects(sample):
     assert "A-bad" not in clean and second not in clean
     rejects = {r.id: r.reason for r in accident_rejects(raw).collect()}
     assert rejects == {"A-bad": "bad_end_time", second: "bad_severity"}
+
+
+def test_rows_are_dropped_before_flags_are_derived(sample):
+    means = sample.select("airport_code", F.month("start_time").alias("Month"), *[F.lit(1.0).alias(f"_fill_{m}") for m in WEATHER_MEASURES])
+    rows = severity_rows(sample.withColumn("ts", parse_wallclock("start_time")), means.distinct())
+    plan = rows._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    checks = [line for line in plan if "Filter " in line]
+    assert checks and not any("Contains(" in line for line in checks)
+    assert sum(line.count("RLIKE(") for line in checks) <= 1
