@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabforge.functions.datetime import parse_wallclock
 from tabforge.plans.accidents import accident_rejects, clean_accidents, severity_rows, severity_training_table
 from tabforge.presets import SEVERITY_FEATURES, WEATHER_MEASURES
+from tabforge.session import materialize
 from tabforge.sources.accidents import read_accidents
 from tests.conftest import tables
 
@@ -66,3 +67,11 @@ def test_rows_are_dropped_before_flags_are_derived(sample):
     checks = [line for line in plan if "Filter " in line]
     assert checks and not any("Contains(" in line for line in checks)
     assert sum(line.count("RLIKE(") for line in checks) <= 1
+
+
+def test_weather_means_are_found_without_sorting_the_accidents(sample, monkeypatch):
+    plans = []
+    keep = lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or materialize(df)
+    monkeypatch.setattr("tabforge.plans.accidents.materialize", keep)
+    severity_training_table(sample)
+    assert "HashAggregate" in plans[0] and "SortAggregate" not in plans[0]
