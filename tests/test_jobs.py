@@ -194,3 +194,11 @@ def test_tree_feature_importances_sum_to_one(spark, sf001):
     assert sum(r.importance for r in rows) == pytest.approx(1.0)
     used = {r.slot for r in J.decision_tree_model_structure(spark, sf001).collect() if r.slot is not None}
     assert {r.slot for r in rows if r.importance > 0} <= used
+
+
+def test_forests_of_several_seeds_share_one_table_of_indexed_examples(spark, sf001):
+    data = J.load_forest_input(spark, sf001)
+    J.fit_forest_job(data, 1)
+    held = data.examples("indexed")
+    assert held.storageLevel.useMemory and data.examples("indexed") is held
+    assert held.columns == ["row_hash", "indexed_label", "indexed"]
