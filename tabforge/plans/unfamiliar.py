@@ -14,12 +14,14 @@ from tabforge.sources.tables import read_table
 
 # Scores that differ by less than this count as equal.
 SCORE_TOLERANCE = 1e-9
+# More than a row has slots.
+SLOTS = 1 << 16
 
 
 def value_rarities(normal: DataFrame, later: DataFrame) -> DataFrame:
-    """``(slot, value, rarity)`` of every value that either table has in ``features``.
+    """``(slot, value, fewer, rarity)`` of every value that either table has in ``features``.
 
-    A value is rare if few normal rows lie on one side of it.  Values are
+    A value is rare if few normal rows, ``fewer``, lie on one side of it.  Values are
     counted first and then summed up in ranges, so no slot is bound to one task.
     """
     side = lambda df, n: df.select(F.posexplode("features").alias("slot", "value"), F.lit(n).alias("n"))
@@ -34,7 +36,7 @@ def value_rarities(normal: DataFrame, later: DataFrame) -> DataFrame:
     summed = ranges.withColumn("within", F.sum("n").over(running)).join(offsets, ["slot", "range"])
     up_to = F.col("before") + F.col("within")
     fewer = F.least(up_to, F.col("total") - up_to + F.col("n"))
-    return summed.select("slot", "value", F.log((F.col("total") + 1) / (fewer + 1)).alias("rarity"))
+    return summed.select("slot", "value", fewer.alias("fewer"), F.log((F.col("total") + 1) / (fewer + 1)).alias("rarity"))
 
 
 def unfamiliar_rows(normal: DataFrame, later: DataFrame) -> DataFrame:
@@ -49,9 +51,12 @@ def unfamiliar_rows(normal: DataFrame, later: DataFrame) -> DataFrame:
     # The row number keeps repeated rows apart.
     keys = ["later", "line_no", "source_file", "row"]
     values = lines.withColumn("row", F.monotonically_increasing_id()).select(*keys, F.posexplode("features").alias("slot", "value"))
+    # The rarest value has the fewest rows on its side.  As one number with its slot it is
+    # found by hashing; a structure would have every value of a task sorted in memory.
+    rarest = F.min(F.col("fewer") * SLOTS + F.col("slot"))
     scored = materialize(
         join_lookup(values, value_rarities(normal, later), ["slot", "value"], "inner").groupBy(*keys).agg(
-            F.sum("rarity").alias("score"), F.max_by("slot", F.struct("rarity", -F.col("slot"))).alias("slot")
+            F.sum("rarity").alias("score"), (rarest % SLOTS).cast("int").alias("slot")
         )
     )
     level = F.when(F.col("later"), F.col("score") - SCORE_TOLERANCE).otherwise(F.col("score"))

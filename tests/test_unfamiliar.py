@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tabforge.plans.unfamiliar import unfamiliar_connections, unfamiliar_rows
+from tabforge.session import materialize
 
 
 def test_scores_match_brute_force(spark):
@@ -39,3 +40,13 @@ def test_new_attacks_stand_out(spark, sf0001):
     rows = unfamiliar_connections(spark, sf0001).orderBy("score").collect()
     assert rows and rows[0].score >= 0
     assert all(a.alarm_rate >= b.alarm_rate for a, b in zip(rows, rows[1:], strict=False))
+
+
+def test_rarest_slots_are_found_without_sorting_values(spark, monkeypatch):
+    plans = []
+    keep = lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or materialize(df)
+    monkeypatch.setattr("tabforge.plans.unfamiliar.materialize", keep)
+    table = spark.createDataFrame([(1, "f", [1.0, 2.0]), (2, "f", [1.0, 3.0])], "line_no long, source_file string, features array<double>")
+    unfamiliar_rows(table, table).collect()
+    scores = next(p for p in plans if "score" in p)
+    assert "HashAggregate" in scores and "SortAggregate" not in scores
