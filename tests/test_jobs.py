@@ -202,3 +202,18 @@ def test_forests_of_several_seeds_share_one_table_of_indexed_examples(spark, sf0
     held = data.examples("indexed")
     assert held.storageLevel.useMemory and data.examples("indexed") is held
     assert held.columns == ["row_hash", "indexed_label", "indexed"]
+
+
+def test_logistic_metrics_agree_with_every_scored_row(spark, sf001):
+    run = J.logistic_run(spark, sf001)
+    rows = run.scored.select("split", "label", "probability_1").collect()
+    train = [r.label == (r.probability_1 >= 0.5) for r in rows if r.split == "train"]
+    test = [r.label == (r.probability_1 >= run.threshold) for r in rows if r.split == "test"]
+    metrics = J.logistic_metrics(run)
+    found = {r.metric: r.value for r in metrics.collect()}
+    assert (found["train_rows"], found["test_rows"]) == (len(train), len(test))
+    assert found["train_accuracy"] == pytest.approx(sum(train) / len(train))
+    assert found["test_accuracy"] == pytest.approx(sum(test) / len(test))
+    # Only test rows are scored for it.
+    plan = metrics._jdf.queryExecution().optimizedPlan().toString()
+    assert any("Filter" in line and "md5(" in line for line in plan.splitlines())
